@@ -61,12 +61,15 @@ def publish_together(
     root: str,
     layouts: dict[str, str] | None = None,
     audit: Callable[[dict[str, DataFrame]], None] | None = None,
+    applied_files: list[str] | None = None,
 ) -> str:
     """Write ``tables`` as one run below ``root`` and commit it atomically; returns the run id.
 
     ``layouts`` names, per table, a time column to lay the table out by month.
     ``audit`` receives the tables as written and raises to abort; an aborted
     run is never committed, so readers keep seeing the previous one.
+    ``applied_files`` records, in the same commit, which input files the run
+    consumed, so incremental loads can apply each file exactly once.
     """
     spark = next(iter(tables.values())).sparkSession
     run_id = new_run_id()
@@ -83,7 +86,8 @@ def publish_together(
     if audit is not None:
         audit(written)
     commit = spark.createDataFrame(
-        [(run_id, sorted(tables))], "run_id string, tables array<string>"
+        [(run_id, sorted(tables), sorted(applied_files or []))],
+        "run_id string, tables array<string>, applied_files array<string>",
     ).withColumn("committed_at", F.current_timestamp())
     commit.coalesce(1).write.mode("append").json(os.path.join(root, COMMIT_LOG))
     return run_id
@@ -101,6 +105,18 @@ def latest_run(spark: SparkSession, root: str) -> str | None:
     return row[0] if row else None
 
 
+def applied_files(spark: SparkSession, root: str) -> set[str]:
+    """Every input file recorded by a committed run below ``root`` (file names only)."""
+    if latest_run(spark, root) is None:
+        return set()
+    log = os.path.join(root, COMMIT_LOG)
+    rows = (
+        spark.read.schema("run_id string, applied_files array<string>").json(log)
+        .select(F.explode("applied_files")).distinct().collect()
+    )
+    return {r[0] for r in rows}
+
+
 def read_published(spark: SparkSession, root: str, run_id: str | None = None) -> dict[str, DataFrame]:
     """All tables of one committed run (the newest by default), resolved once."""
     run_id = run_id or latest_run(spark, root)
