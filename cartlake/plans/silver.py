@@ -21,7 +21,9 @@ from cartlake.schemas import (
     SILVER_SESSIONS_COLUMNS,
 )
 
-ZERO_MONEY = F.lit(0).cast("decimal(18,2)")
+def zero_money() -> F.Column:
+    """A 0.00 money literal."""
+    return F.lit(0).cast("decimal(18,2)")
 
 
 def latest_session_records(session_landing: DataFrame) -> DataFrame:
@@ -69,8 +71,8 @@ def summarize_kept_effects(kept: DataFrame) -> DataFrame:
     """Roll kept effect records up to one row per session (orphans included)."""
     trimmed_type = F.trim("effect_type")
     discount = F.when(
-        is_discount_type("effect_type"), F.coalesce(parse_amount("value"), ZERO_MONEY)
-    ).otherwise(ZERO_MONEY)
+        is_discount_type("effect_type"), F.coalesce(parse_amount("value"), zero_money())
+    ).otherwise(zero_money())
     return kept.groupBy("session_key").agg(
         F.max("_fk_spelling").alias("session_id"),
         F.sum(discount).cast("decimal(18,2)").alias("discount_amount_usd"),
@@ -103,7 +105,7 @@ def sessions_with_discounts(sessions: DataFrame, summary: DataFrame) -> DataFram
         F.col("_src_load_ts").alias("_e_src_load_ts"),
     )
     joined = sessions.join(matched, "session_key", "left")
-    discount = F.coalesce(F.col("_e_discount"), ZERO_MONEY)
+    discount = F.coalesce(F.col("_e_discount"), zero_money())
     return joined.select(
         "session_key",
         "session_id",
