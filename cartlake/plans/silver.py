@@ -21,6 +21,7 @@ from cartlake.schemas import (
     SILVER_SESSIONS_COLUMNS,
 )
 
+
 def zero_money() -> F.Column:
     """A 0.00 money literal."""
     return F.lit(0).cast("decimal(18,2)")
