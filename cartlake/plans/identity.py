@@ -7,17 +7,20 @@ Each profile is labelled with the smallest profile reachable from it.
 
 Labels are found by iterative min-label propagation over the edge list: each
 round every node takes the least label among itself and its neighbours, until
-no label changes. Every round is a pair of shuffles and its result is
-checkpointed (written below the session's checkpoint folder), so the lineage
-stays one round deep and a lost executor recomputes at most one round.
+no label changes. Every round's result is written as a table below the
+session's checkpoint folder and read back, so the lineage stays one round deep,
+a lost executor recomputes at most one round, and size estimates restart from
+the files instead of compounding across rounds.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.config import checkpoint_root
+from cartlake.config import new_work_dir
 from cartlake.functions.text import match_key
 from cartlake.operators.latest import SESSION_TIE_ORDER
 
@@ -49,24 +52,44 @@ def profile_graph(sessions_raw: DataFrame, effects_raw: DataFrame) -> tuple[Data
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """``node, component``: the least node reachable from each node (itself included)."""
-    checkpoint_root(nodes.sparkSession)
-    edges = edges.checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    """``node, component``: the least node reachable from each node (itself included).
+
+    Only nodes with an edge take part in the rounds; every other node is its
+    own component. A round hooks each node to the least label among itself and
+    its neighbours, then shortcuts it to the label of that label, which roughly
+    halves the remaining distance, so the number of rounds grows with the
+    logarithm of the longest path rather than with the path itself.
+    """
+    spark = nodes.sparkSession
+    work = new_work_dir(spark, "components")
+    rounds = iter(range(1_000_000_000))
+
+    def written(df: DataFrame) -> DataFrame:
+        path = os.path.join(work, f"step-{next(rounds):06d}")
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    edges = written(edges)
+    linked = edges.select(F.col("src").alias("node")).distinct()
+    labels = written(linked.select("node", F.col("node").alias("label")))
     while True:
-        offered = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
+        offers = edges.join(labels.withColumnRenamed("node", "src"), "src").groupBy(
+            F.col("dst").alias("node")
+        ).agg(F.min("label").alias("offer"))
+        hooked = labels.join(offers, "node", "left").select(
+            "node", F.col("label").alias("_old"),
+            F.least("label", F.coalesce("offer", "label")).alias("label"),
         )
-        best = offered.groupBy("node").agg(F.min("label").alias("offer"))
-        updated = labels.join(best, "node", "left").select(
-            "node",
-            F.when(F.col("offer") < F.col("label"), F.col("offer")).otherwise(F.col("label")).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_changed"),
-        ).checkpoint()
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
+        parents = hooked.select(F.col("node").alias("label"), F.col("label").alias("_grand"))
+        updated = written(hooked.join(parents, "label", "left").select(
+            "node", "_old", F.least("label", F.coalesce("_grand", "label")).alias("label")
+        ))
+        changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
+        labels = updated.drop("_old")
         if changed == 0:
-            return labels.withColumnRenamed("label", "component")
+            break
+    alone = nodes.join(linked, "node", "left_anti").select("node", F.col("node").alias("label"))
+    return labels.unionByName(alone).withColumnRenamed("label", "component")
 
 
 def profile_identity_components(sessions_raw: DataFrame, effects_raw: DataFrame) -> DataFrame:

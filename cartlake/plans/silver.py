@@ -124,6 +124,11 @@ def sessions_with_discounts(sessions: DataFrame, summary: DataFrame) -> DataFram
     )
 
 
+def with_session_key(df: DataFrame) -> DataFrame:
+    """Re-derive ``session_key`` on a table read back with public columns only."""
+    return df.withColumn("session_key", match_key("session_id"))
+
+
 def public(df: DataFrame, columns: list[str]) -> DataFrame:
     """Drop internal columns, keeping the declared table columns in order."""
     return df.select(*columns)

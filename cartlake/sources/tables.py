@@ -57,7 +57,7 @@ def new_run_id() -> str:
 
 
 def publish_together(
-    tables: dict[str, DataFrame],
+    tables: dict[str, DataFrame | Callable[[dict[str, DataFrame]], DataFrame]],
     root: str,
     layouts: dict[str, str] | None = None,
     audit: Callable[[dict[str, DataFrame]], None] | None = None,
@@ -70,13 +70,17 @@ def publish_together(
     run is never committed, so readers keep seeing the previous one.
     ``applied_files`` records, in the same commit, which input files the run
     consumed, so incremental loads can apply each file exactly once.
+    A table may be given as a function of the tables already written in this
+    run (in order), so a derived table reads its inputs back instead of
+    recomputing their plans.
     """
-    spark = next(iter(tables.values())).sparkSession
+    spark = next(t for t in tables.values() if isinstance(t, DataFrame)).sparkSession
     run_id = new_run_id()
     run_dir = os.path.join(root, RUNS, run_id)
     layouts = layouts or {}
     written: dict[str, DataFrame] = {}
-    for name, df in tables.items():
+    for name, table in tables.items():
+        df = table if isinstance(table, DataFrame) else table(written)
         path = os.path.join(run_dir, name)
         if name in layouts:
             write_time_layout(df, path, layouts[name])

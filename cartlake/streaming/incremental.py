@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,27 +28,39 @@ from cartlake.sources import inbox
 from cartlake.sources.tables import applied_files, latest_run, publish_together, read_published
 from cartlake.streaming import state
 
-STATE_TABLES = ("session_records", "effect_records", "effects_summary")
+SESSIONS = "sessions"
+EFFECTS = "effects"
+ALL_PARTS = (SESSIONS, EFFECTS)
 
 
-def _publish(tables: dict[str, DataFrame], root: str, files: Iterable[str]) -> str:
-    derived = silver.sessions_with_discounts(
-        silver.type_sessions(tables["session_records"]), tables["effects_summary"]
+def _sessions_with_discounts(written: dict[str, DataFrame]) -> DataFrame:
+    return silver.sessions_with_discounts(
+        silver.type_sessions(written["session_records"]), written["effects_summary"]
     )
-    out = {**tables, "sessions_with_discounts": derived}
+
+
+def _publish(tables: dict[str, DataFrame], root: str, files: Iterable[str]) -> str:
+    """Commit a version; with both states present it also holds sessions with discounts,
+    joined from the states as written in the same version."""
+    out: dict = dict(tables)
+    if "session_records" in tables and "effects_summary" in tables:
+        out["sessions_with_discounts"] = _sessions_with_discounts
     return publish_together(out, root, applied_files=sorted(files))
 
 
-def ensure_base(spark: SparkSession, root: str, sessions_raw: DataFrame, effects_raw: DataFrame) -> None:
+def ensure_base(spark: SparkSession, root: str, sessions_raw: DataFrame, effects_raw: DataFrame,
+                parts: tuple[str, ...] = ALL_PARTS) -> None:
     """Build and commit the first version from the landed history if none exists."""
     if latest_run(spark, root) is not None:
         return
-    effects = state.effect_state(effects_raw)
-    _publish({
-        "session_records": state.session_state(sessions_raw),
-        "effect_records": effects,
-        "effects_summary": silver.summarize_kept_effects(effects),
-    }, root, [])
+    tables: dict[str, DataFrame] = {}
+    if SESSIONS in parts:
+        tables["session_records"] = state.session_state(sessions_raw)
+    if EFFECTS in parts:
+        effects = state.effect_state(effects_raw)
+        tables["effect_records"] = effects
+        tables["effects_summary"] = silver.summarize_kept_effects(effects)
+    _publish(tables, root, [])
 
 
 def current(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -66,18 +79,27 @@ def pending_deliveries(files: DataFrame, done: set[str]) -> list[list[str]]:
 
 
 def apply_delivery(spark: SparkSession, root: str, files: DataFrame) -> str:
-    """Merge the valid rows of ``files`` into the newest version and commit the next one."""
+    """Merge the valid rows of ``files`` into the newest version and commit the next one.
+
+    Only the states the version holds are maintained; files of another kind
+    are still recorded as applied.
+    """
     names = [r[0] for r in files.select("file_name").collect()]
     tables = current(spark, root)
-    parsed = inbox.parse_files(files)
-    session_rows = inbox.land_records(parsed, "customer_sessions")
-    effect_rows = inbox.land_records(parsed, "effects")
-    merged_effects = state.merge_effect_state(tables["effect_records"], effect_rows)
-    return _publish({
-        "session_records": state.merge_session_state(tables["session_records"], session_rows),
-        "effect_records": merged_effects,
-        "effects_summary": state.merge_summary(tables["effects_summary"], merged_effects, effect_rows),
-    }, root, names)
+    parsed = inbox.parse_files(files).drop("content").persist(StorageLevel.MEMORY_AND_DISK)
+    out: dict[str, DataFrame] = {}
+    if "session_records" in tables:
+        session_rows = inbox.land_records(parsed, "customer_sessions")
+        out["session_records"] = state.merge_session_state(tables["session_records"], session_rows)
+    if "effect_records" in tables:
+        effect_rows = inbox.land_records(parsed, "effects")
+        merged_effects = state.merge_effect_state(tables["effect_records"], effect_rows)
+        out["effect_records"] = merged_effects
+        out["effects_summary"] = state.merge_summary(tables["effects_summary"], merged_effects, effect_rows)
+    try:
+        return _publish(out, root, names)
+    finally:
+        parsed.unpersist()
 
 
 def apply_pending(spark: SparkSession, root: str, files: DataFrame) -> int:
@@ -91,8 +113,8 @@ def apply_pending(spark: SparkSession, root: str, files: DataFrame) -> int:
 
 
 def maintain(spark: SparkSession, root: str, sessions_raw: DataFrame, effects_raw: DataFrame,
-             files: DataFrame) -> dict[str, DataFrame]:
+             files: DataFrame, parts: tuple[str, ...] = ALL_PARTS) -> dict[str, DataFrame]:
     """Bring the versioned silver state up to date with ``files``; returns the newest tables."""
-    ensure_base(spark, root, sessions_raw, effects_raw)
+    ensure_base(spark, root, sessions_raw, effects_raw, parts)
     apply_pending(spark, root, files)
     return current(spark, root)
