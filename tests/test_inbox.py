@@ -113,3 +113,26 @@ def test_append_marks_quarantined_files(spark, files, tmp_path):
     quarantined = {r.file_name for r in appended[bronze.QUARANTINE].collect()}
     assert quarantined == {"inbox/s2.csv", "inbox/e2.csv", "inbox/s3.csv"}
     assert os.path.isdir(os.path.join(root, bronze.RAW_TABLES["customer_sessions"]))
+
+
+def test_csv_files_on_storage_round_trip(spark, files, tmp_path):
+    from cartlake.sources import csv_files
+
+    for name, kind, _, content in FILES:
+        folder = tmp_path / kind
+        folder.mkdir(exist_ok=True)
+        (folder / os.path.basename(name)).write_bytes(content.encode("utf-8"))
+    load_ts = dt.datetime(2025, 5, 3)
+    for kind, columns in (("customer_sessions", SESSION_COLUMNS), ("effects", EFFECT_COLUMNS)):
+        landed, report = csv_files.land_export_files(spark, str(tmp_path / kind), kind, load_ts)
+        from_rows = inbox.land_records(inbox.parse_files(files), kind).select(*columns)
+        assert landed.select(*columns).exceptAll(from_rows).count() == 0
+        assert from_rows.exceptAll(landed.select(*columns)).count() == 0
+        assert {r._load_ts for r in landed.collect()} == {load_ts}
+        expected = sorted((os.path.basename(f), r, c, v) for f, k, r, c, v in [
+            ("inbox/e2.csv", "effects", "max_width", "name", 1),
+            ("inbox/s2.csv", "customer_sessions", "field_count", None, 1),
+            ("inbox/s3.csv", "customer_sessions", "max_width", "state", 1),
+        ] if k == kind)
+        got = sorted((os.path.basename(r.file_name), r.rule, r.column_name, r.violations) for r in report.collect())
+        assert got == expected
