@@ -17,12 +17,32 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 COMMIT_LOG = "_commits"
 RUNS = "runs"
 MONTH_COLUMN = "created_month"
 
 
+def conform_to_schema(df: DataFrame, schema: T.StructType, defaults: dict | None = None) -> DataFrame:
+    """Insert-by-column-list: ``schema``'s columns in order, cast to their types.
+
+    A column ``df`` lacks takes its default from ``defaults`` (a value or a
+    Column), else NULL; a column present with NULL values stays NULL.
+    """
+    defaults = defaults or {}
+    present = set(df.columns)
+    out = []
+    for field in schema.fields:
+        if field.name in present:
+            value = F.col(field.name)
+        else:
+            default = defaults.get(field.name)
+            value = default if isinstance(default, F.Column) else F.lit(default)
+        out.append(value.cast(field.dataType).alias(field.name))
+    return df.select(*out)
+
+
 def full_refresh(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the table as read back."""
     df.write.mode("overwrite").parquet(path)
@@ -38,15 +58,15 @@ def write_time_layout(df: DataFrame, path: str, ts_col: str = "created_at",
                       sort_cols: tuple[str, ...] = ("state", "channel")) -> None:
     """Write ``df`` partitioned by month of ``ts_col``, range-split and sorted inside.
 
-    Month folders let a period filter skip whole folders; range partitioning on
+    The range split leaves the partition count to adaptive execution, which
+    sizes it from the data. Month folders let a period filter skip whole folders; range partitioning on
     the time keeps tasks even however the months are skewed, and sorting by
     state and channel inside each file gives Parquet row-group statistics that
     let state and channel filters skip row groups. NULL times are kept in the
     default partition.
     """
     laid_out = df.withColumn(MONTH_COLUMN, month_of(ts_col))
-    partitions = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    laid_out = laid_out.repartitionByRange(int(partitions), F.col(MONTH_COLUMN), F.col(ts_col))
+    laid_out = laid_out.repartitionByRange(F.col(MONTH_COLUMN), F.col(ts_col))
     laid_out = laid_out.sortWithinPartitions(MONTH_COLUMN, *sort_cols, ts_col)
     laid_out.write.mode("overwrite").partitionBy(MONTH_COLUMN).parquet(path)
 

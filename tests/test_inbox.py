@@ -136,3 +136,16 @@ def test_csv_files_on_storage_round_trip(spark, files, tmp_path):
         ] if k == kind)
         got = sorted((os.path.basename(r.file_name), r.rule, r.column_name, r.violations) for r in report.collect())
         assert got == expected
+
+
+def test_conform_fills_only_absent_columns(spark):
+    from pyspark.sql import functions as F
+
+    from cartlake.schemas import SESSION_LANDING_SCHEMA
+
+    df = spark.createDataFrame([("z1", None)], "session_id string, state string")
+    out = tables.conform_to_schema(
+        df, SESSION_LANDING_SCHEMA, {"_file_name": "manual", "_load_ts": F.lit("2025-05-01").cast("timestamp_ntz")}
+    ).first()
+    assert out.session_id == "z1" and out.state is None and out._file_name == "manual"
+    assert out._load_ts == dt.datetime(2025, 5, 1) and out.channel is None
