@@ -5,12 +5,12 @@ a landed session or effect record is a node; an effect record carrying a
 profile links it to the profile of its session (the session's latest record).
 Each profile is labelled with the smallest profile reachable from it.
 
-Labels are found by iterative min-label propagation over the edge list: each
-round every node takes the least label among itself and its neighbours, until
-no label changes. Every round's result is written as a table below the
-session's checkpoint folder and read back, so the lineage stays one round deep,
-a lost executor recomputes at most one round, and size estimates restart from
-the files instead of compounding across rounds.
+Components come from alternating large-star and small-star steps over the
+edge list until every component is a star around its least profile. Every
+step's result is written as a table below the session's checkpoint folder and
+read back, so the lineage stays one step deep, a lost executor recomputes at
+most one step, and size estimates restart from the files instead of
+compounding across rounds.
 """
 
 from __future__ import annotations
@@ -51,45 +51,66 @@ def profile_graph(sessions_raw: DataFrame, effects_raw: DataFrame) -> tuple[Data
     return nodes, edges
 
 
+def _undirected(pairs: DataFrame, x: str, y: str) -> DataFrame:
+    """Distinct undirected edges ``a < b`` from pairs, self-loops dropped."""
+    return pairs.select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).where(
+        F.col("a") != F.col("b")
+    ).distinct()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every neighbour larger than a node to the least node of its neighbourhood."""
+    both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
+        edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
+    )
+    least = both.groupBy("u").agg(F.min("v").alias("_mv")).select(
+        "u", F.least("u", "_mv").alias("m")
+    )
+    return _undirected(both.where(F.col("v") > F.col("u")).join(least, "u"), "v", "m")
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the least of them."""
+    least = edges.groupBy("b").agg(F.min("a").alias("m"))
+    linked = edges.join(least, "b").select(F.col("a").alias("x"), "m").unionByName(
+        least.select(F.col("b").alias("x"), "m")
+    )
+    return _undirected(linked, "x", "m")
+
+
+def _is_forest_of_stars(edges: DataFrame) -> bool:
+    """True when every edge joins a root (never the larger end) to a node with one edge."""
+    centre_is_leaf = edges.join(edges.select(F.col("b").alias("a")).distinct(), "a", "left_semi")
+    shared_leaf = edges.groupBy("b").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    return centre_is_leaf.limit(1).count() == 0 and shared_leaf.limit(1).count() == 0
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, component``: the least node reachable from each node (itself included).
 
-    Only nodes with an edge take part in the rounds; every other node is its
-    own component. A round hooks each node to the least label among itself and
-    its neighbours, then shortcuts it to the label of that label, which roughly
-    halves the remaining distance, so the number of rounds grows with the
-    logarithm of the longest path rather than with the path itself.
+    Large-star and small-star steps alternate over the undirected edge list
+    until every component is a star around its least node (Kiveris et al.,
+    "Connected Components in MapReduce and Beyond", 2014); the number of rounds
+    grows with the square of the logarithm of the node count at worst. Nodes
+    without edges are their own component.
     """
     spark = nodes.sparkSession
     work = new_work_dir(spark, "components")
-    rounds = iter(range(1_000_000_000))
+    steps = iter(range(1_000_000_000))
 
     def written(df: DataFrame) -> DataFrame:
-        path = os.path.join(work, f"step-{next(rounds):06d}")
+        path = os.path.join(work, f"step-{next(steps):06d}")
         df.write.parquet(path)
         return spark.read.parquet(path)
 
-    edges = written(edges)
-    linked = edges.select(F.col("src").alias("node")).distinct()
-    labels = written(linked.select("node", F.col("node").alias("label")))
-    while True:
-        offers = edges.join(labels.withColumnRenamed("node", "src"), "src").groupBy(
-            F.col("dst").alias("node")
-        ).agg(F.min("label").alias("offer"))
-        hooked = labels.join(offers, "node", "left").select(
-            "node", F.col("label").alias("_old"),
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-        )
-        parents = hooked.select(F.col("node").alias("label"), F.col("label").alias("_grand"))
-        updated = written(hooked.join(parents, "label", "left").select(
-            "node", "_old", F.least("label", F.coalesce("_grand", "label")).alias("label")
-        ))
-        changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = updated.drop("_old")
-        if changed == 0:
-            break
-    alone = nodes.join(linked, "node", "left_anti").select("node", F.col("node").alias("label"))
-    return labels.unionByName(alone).withColumnRenamed("label", "component")
+    current = written(_undirected(edges, "src", "dst"))
+    while not _is_forest_of_stars(current):
+        current = written(_small_star(written(_large_star(current))))
+    leaves = current.select(F.col("b").alias("node"), F.col("a").alias("component"))
+    others = nodes.join(leaves.select("node"), "node", "left_anti").select(
+        "node", F.col("node").alias("component")
+    )
+    return leaves.unionByName(others)
 
 
 def profile_identity_components(sessions_raw: DataFrame, effects_raw: DataFrame) -> DataFrame:
