@@ -42,6 +42,16 @@ def utf16_length(c: str | Column) -> Column:
     return (F.octet_length(F.encode(_col(c), "UTF-16LE")) / F.lit(2)).cast("int")
 
 
+def over_width(c: str | Column, width: int) -> Column:
+    """True when the text is longer than ``width`` UTF-16 code units (NULL for NULL).
+
+    UTF-16 units never exceed UTF-8 bytes, so text whose byte length is within
+    the width is accepted without encoding it; only longer text is measured.
+    """
+    c = _col(c)
+    return (F.octet_length(c) > F.lit(width)) & (utf16_length(c) > F.lit(width))
+
+
 def greatest_spelling(c: str | Column) -> Column:
     """Aggregate: the greatest spelling of a group (code-point order)."""
     return F.max(_col(c))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartlake.functions.text import utf16_length
+from cartlake.functions.text import over_width
 from cartlake.schemas import FILE_KINDS
 
 CORRUPT = "_corrupt_record"
@@ -54,7 +54,7 @@ def file_checks(records: DataFrame, kind: str) -> DataFrame:
     well_formed = ~F.col("_malformed")
     return records.groupBy("_file_name").agg(
         F.count_if(F.col("_malformed")).alias("bad_field_count"),
-        *[F.count_if(well_formed & F.coalesce(utf16_length(c) > F.lit(w), F.lit(False))).alias(f"wide_{c}")
+        *[F.count_if(well_formed & F.coalesce(over_width(c, w), F.lit(False))).alias(f"wide_{c}")
           for c, w in widths.items()],
     )
 
