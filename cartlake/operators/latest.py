@@ -54,19 +54,3 @@ def keep_latest(
         *[F.col(f"_latest.{c}").alias(c) for c in carried],
         *[c for c in grouped.columns if c not in keys and c != "_latest"],
     )
-
-
-def latest_and_earliest(
-    df: DataFrame,
-    keys: dict[str, Column],
-    order: Sequence[str],
-    payload: Sequence[str] = (),
-) -> DataFrame:
-    """Per group, the latest and the earliest record as structs ``latest``/``earliest``."""
-    carried = list(dict.fromkeys([*order, *payload]))
-    record = F.struct(*[F.col(c) for c in carried])
-    return df.groupBy(*[expr.alias(name) for name, expr in keys.items()]).agg(
-        F.max(record).alias("latest"),
-        F.min(record).alias("earliest"),
-        F.count(F.lit(1)).alias("records"),
-    )
