@@ -141,6 +141,11 @@ def landing_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.landing_lateness_profile(open_warehouse(spark, data_dir).sessions_raw)
 
 
+def session_duration_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed sessions per channel and time-to-close band."""
+    return history.session_duration_bands(open_warehouse(spark, data_dir).sessions_raw)
+
+
 def profile_identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer profiles linked through shared sessions, as connected components."""
     wh = open_warehouse(spark, data_dir)

@@ -13,6 +13,7 @@ from cartlake.functions.calendar import is_real_time
 from cartlake.functions.parse import parse_timestamp
 from cartlake.functions.text import match_key, normalized_label
 from cartlake.operators.latest import SESSION_TIE_ORDER
+from cartlake.plans import silver
 from cartlake.schemas import SESSION_COLUMNS
 
 
@@ -48,3 +49,29 @@ def landing_lateness_profile(sessions_raw: DataFrame) -> DataFrame:
     rows = per_session.select(created.alias("_created"), "_first_load").where(is_real_time("_created"))
     lateness = F.datediff(F.to_date("_first_load"), F.to_date("_created")).cast("int")
     return rows.groupBy(lateness.alias("lateness_days")).agg(F.count(F.lit(1)).alias("sessions"))
+
+
+DURATION_BANDS = [("<0", 0), ("0-5m", 5), ("5-15m", 15), ("15-60m", 60), ("1-24h", 1440)]
+
+
+def session_duration_bands(sessions_raw: DataFrame) -> DataFrame:
+    """Closed sessions per channel and time-to-close band, from each session's latest record.
+
+    Duration is whole minutes from the silver start time to the record's close
+    time (parsed by the same rules); sessions without a real start or a parsable
+    close time are left out. Bands: '<0', '0-5m', '5-15m', '15-60m', '1-24h', '>=1d'.
+    """
+    sessions = silver.customer_sessions(sessions_raw)
+    closed_at = parse_timestamp("closedAt")
+    rows = sessions.where(
+        (F.col("state") == "closed") & is_real_time("created_at") & is_real_time(closed_at)
+    )
+    minutes = F.floor(
+        (F.unix_micros(closed_at.cast("timestamp")) - F.unix_micros(F.col("created_at").cast("timestamp")))
+        / F.lit(60_000_000)
+    )
+    band = F.when(minutes < 0, F.lit("<0"))
+    for label, upper in DURATION_BANDS[1:]:
+        band = band.when(minutes < upper, F.lit(label))
+    band = band.otherwise(F.lit(">=1d"))
+    return rows.groupBy("channel", band.alias("band")).agg(F.count(F.lit(1)).alias("sessions"))

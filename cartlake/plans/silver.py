@@ -38,7 +38,7 @@ def latest_session_records(session_landing: DataFrame) -> DataFrame:
 
 
 def type_sessions(latest_records: DataFrame) -> DataFrame:
-    """Typed silver columns of latest session records; keeps ``session_key`` and the raw profile."""
+    """Typed silver columns of latest session records; keeps ``session_key``, the raw profile and close time."""
     return latest_records.select(
         "session_key",
         F.col("session_id"),
@@ -50,6 +50,7 @@ def type_sessions(latest_records: DataFrame) -> DataFrame:
         classify_channel("channel", "store_integration_id").alias("channel"),
         F.col("_load_ts").alias("_src_load_ts"),
         F.col("customer_profile_fk"),
+        F.col("closedAt"),
     )
 
 
