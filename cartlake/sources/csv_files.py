@@ -29,6 +29,26 @@ CORRUPT = "_corrupt_record"
 NULL_MARKER = "\u0000cartlake-null\u0000"
 
 
+def with_lineage(df: DataFrame, file_name: str | None = None,
+                 load_ts: dt.datetime | None = None) -> DataFrame:
+    """Append ``_file_name`` and ``_load_ts`` after the data columns, which are unchanged.
+
+    ``_file_name`` is the given name, else an existing ``_file_name`` column,
+    else the source file of each row (file scans only). ``_load_ts`` is one
+    time shared by the whole batch: the given one, else the current UTC time,
+    fixed once as a literal.
+    """
+    stamp = load_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    if file_name is not None:
+        name = F.lit(file_name)
+    elif "_file_name" in df.columns:
+        name = F.col("_file_name")
+    else:
+        name = F.col("_metadata.file_path")
+    data = [c for c in df.columns if c not in ("_file_name", "_load_ts")]
+    return df.select(*data, name.alias("_file_name"), F.lit(stamp).cast("timestamp_ntz").alias("_load_ts"))
+
+
 def read_export_files(spark: SparkSession, path: str | list[str], kind: str) -> DataFrame:
     """Every record of the export files of ``kind`` at ``path``, with ``_file_name`` and ``_malformed``."""
     widths = FILE_KINDS[kind]
@@ -83,7 +103,5 @@ def land_export_files(spark: SparkSession, path: str | list[str], kind: str,
     report = rejections(checks, kind)
     rejected = report.select(F.col("file_name").alias("_file_name")).distinct()
     rows = records.where(~F.col("_malformed")).join(rejected, "_file_name", "left_anti")
-    landed = rows.select(
-        *FILE_KINDS[kind], "_file_name", F.lit(load_ts).cast("timestamp_ntz").alias("_load_ts")
-    )
+    landed = with_lineage(rows.select(*FILE_KINDS[kind], "_file_name"), load_ts=load_ts)
     return landed, report

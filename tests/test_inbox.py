@@ -149,3 +149,12 @@ def test_conform_fills_only_absent_columns(spark):
     ).first()
     assert out.session_id == "z1" and out.state is None and out._file_name == "manual"
     assert out._load_ts == dt.datetime(2025, 5, 1) and out.channel is None
+
+
+def test_lineage_is_one_stamp_per_batch(spark):
+    from cartlake.sources.csv_files import with_lineage
+
+    df = spark.createDataFrame([("a",), ("b",)], "session_id string")
+    rows = with_lineage(df, "exports/x.csv").collect()
+    assert [r.session_id for r in rows] == ["a", "b"]
+    assert {r._file_name for r in rows} == {"exports/x.csv"} and len({r._load_ts for r in rows}) == 1
