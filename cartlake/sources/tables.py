@@ -129,16 +129,15 @@ def latest_run(spark: SparkSession, root: str) -> str | None:
     return row[0] if row else None
 
 
-def applied_files(spark: SparkSession, root: str) -> set[str]:
-    """Every input file recorded by a committed run below ``root`` (file names only)."""
+def applied_files(spark: SparkSession, root: str) -> DataFrame:
+    """``file_name`` of every input file recorded by a committed run below ``root``."""
     if latest_run(spark, root) is None:
-        return set()
+        return spark.createDataFrame([], "file_name string")
     log = os.path.join(root, COMMIT_LOG)
-    rows = (
+    return (
         spark.read.schema("run_id string, applied_files array<string>").json(log)
-        .select(F.explode("applied_files")).distinct().collect()
+        .select(F.explode("applied_files").alias("file_name")).distinct()
     )
-    return {r[0] for r in rows}
 
 
 def read_published(spark: SparkSession, root: str, run_id: str | None = None) -> dict[str, DataFrame]:

@@ -68,13 +68,17 @@ def current(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return read_published(spark, root)
 
 
-def pending_deliveries(files: DataFrame, done: set[str]) -> list[list[str]]:
-    """File names not yet applied, grouped by delivery time, oldest first (metadata only)."""
-    rows = files.select("file_name", "delivered_at").orderBy("delivered_at", "file_name").collect()
+def pending_deliveries(files: DataFrame, done: DataFrame) -> list[list[str]]:
+    """File names not yet applied, grouped by delivery time, oldest first.
+
+    The ledger is matched in Spark; only the names and times of pending files
+    come to the driver, to order the work.
+    """
+    pending = files.select("file_name", "delivered_at").join(done, "file_name", "left_anti")
+    rows = pending.orderBy("delivered_at", "file_name").collect()
     groups: dict[object, list[str]] = {}
     for r in rows:
-        if r.file_name not in done:
-            groups.setdefault(r.delivered_at, []).append(r.file_name)
+        groups.setdefault(r.delivered_at, []).append(r.file_name)
     return list(groups.values())
 
 

@@ -114,11 +114,12 @@ def test_incremental_equals_rebuild_and_applies_once(spark, tmp_path):
     root = str(tmp_path / "state")
     incremental.ensure_base(spark, root, sessions_raw, effects_raw)
     # Stop after the first delivery, then resume.
-    first = incremental.pending_deliveries(files, set())[0]
+    first = incremental.pending_deliveries(files, tables.applied_files(spark, root))[0]
     incremental.apply_delivery(spark, root, files.where(F.col("file_name").isin(first)))
     assert incremental.apply_pending(spark, root, files) == 1
     assert incremental.apply_pending(spark, root, files) == 0
-    assert tables.applied_files(spark, root) == {"in/s-1.csv", "in/e-1.csv", "in/e-2.csv"}
+    assert {r.file_name for r in tables.applied_files(spark, root).collect()} == {
+        "in/s-1.csv", "in/e-1.csv", "in/e-2.csv"}
     got = incremental.current(spark, root)
     want = _batch_expectation(spark, files)
     assert _same(silver.type_sessions(got["session_records"]).select(*silver.PUBLIC_COLUMNS["customer_sessions"]),
