@@ -3,7 +3,7 @@
 All of them read every landed row, repeats included. Text equality follows the
 warehouse rule: case and trailing spaces are ignored, leading spaces are not.
 Counts of the form "rows where ..." use ``sum(when(..., 1) else 0)`` so an empty
-table yields NULL rather than 0, as the original checks do.
+table yields NULL rather than 0: "no rows" stays distinguishable from "none matched".
 """
 
 from __future__ import annotations
