@@ -106,20 +106,25 @@ def effect_type_hourly_stream(spark: SparkSession, inbox_dir: str, checkpoint_di
 
 def late_session_window_stream(spark: SparkSession, inbox_dir: str, checkpoint_dir: str, out_dir: str,
                                window: str = "1 day", watermark: str = "2 days") -> DataFrame:
-    """Sessions per channel and event-time window; records later than the watermark are dropped.
-
-    Event time is the session start. A session is counted once (repeat records
-    within the watermark are dropped); a window is emitted once the watermark
-    passes its end, and records for windows already closed are discarded.
+    """Sessions per channel and event-time window; records arriving too late are dropped.
+
+    Event time is the session start. A record is too late when its delivery
+    time is more than ``watermark`` after its event time; it is dropped before
+    counting. (Spark's watermark alone only guarantees that records within the
+    delay are counted; a late record for a window it never saw may still be
+    counted, so the rule is stated explicitly.) A session is counted once
+    (repeats within the watermark are dropped), and a window is emitted, once,
+    when the watermark passes its end.
     """
     files = inbox_stream(spark, inbox_dir).where(F.col("file_kind") == "customer_sessions")
     rows = inbox.land_records(inbox.parse_files(files), "customer_sessions")
     created = parse_timestamp("created")
+    on_time = created >= F.col("_load_ts") - F.expr(f"INTERVAL {watermark}")
     events = rows.select(
         match_key("session_id").alias("session_key"),
         created.cast("timestamp").alias("created_at"),
         classify_channel("channel", "store_integration_id").alias("channel"),
-    ).where(is_real_time(created))
+    ).where(is_real_time(created) & on_time)
     counts = (
         events.withWatermark("created_at", watermark)
         .dropDuplicatesWithinWatermark(["session_key"])

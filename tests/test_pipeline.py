@@ -174,3 +174,20 @@ def test_streams_match_batch_and_survive_restart(spark, tmp_path):
 
 def test_fixture_rows_are_whole(spark):
     assert len(effect_rows()) == 12 and len(session_rows()) == 10
+
+
+def test_late_window_drops_records_behind_the_watermark(spark, tmp_path):
+    # Made-up deliveries: the second holds a start time two weeks behind the first.
+    header = ",".join(SESSION_COLUMNS)
+    first = "\n".join([header, "w1,2025-05-04 10:00:00 UTC,,,open,1,,,1,web",
+                       "w2,2025-05-05 10:00:00 UTC,,,open,1,,,1,web"])
+    second = "\n".join([header, "w3,2025-04-20 12:00:00 UTC,,,open,1,,,1,web",
+                        "w4,2025-05-09 10:00:00 UTC,,,open,1,,,1,web"])
+    inbox_dir = str(tmp_path / "inbox")
+    for i, content in enumerate([first, second]):
+        spark.createDataFrame(
+            [(f"in/w{i}.csv", "customer_sessions", dt.datetime(2025, 5, 5 + 4 * i, 12), content)], INBOX_SCHEMA
+        ).coalesce(1).write.mode("append").parquet(inbox_dir)
+    out = streams.late_session_window_stream(spark, inbox_dir, str(tmp_path / "cp"), str(tmp_path / "out"))
+    windows = {(r.window_start.date(), r.channel): r.sessions for r in out.collect()}
+    assert windows == {(dt.date(2025, 5, 4), "Online"): 1, (dt.date(2025, 5, 5), "Online"): 1}
