@@ -131,6 +131,12 @@ def discount_stacking_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return effect_reports.discount_stacking_gap(open_warehouse(spark, data_dir).effects_raw)
 
 
+def effect_latency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effects per type and delay band after their session's start."""
+    wh = open_warehouse(spark, data_dir)
+    return effect_reports.effect_latency_profile(wh.effects_raw, wh.sessions)
+
+
 def session_state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """First landed state against final state, with restated sessions."""
     return history.session_state_transitions(open_warehouse(spark, data_dir).sessions_raw)

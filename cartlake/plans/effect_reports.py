@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.parse import parse_amount, parse_whole_number
+from cartlake.functions.calendar import is_real_time
+from cartlake.functions.parse import parse_amount, parse_timestamp, parse_whole_number
 from cartlake.functions.text import blank_to_null, match_key
 from cartlake.operators.latest import keep_latest
 from cartlake.operators.rules import is_closed
@@ -134,3 +135,36 @@ def discount_stacking_gap(effects: DataFrame) -> DataFrame:
         "session_id", "kept_discount", "all_discount",
         (F.col("all_discount") - F.col("kept_discount")).cast("decimal(19,2)").alias("gap"),
     )
+
+
+LATENCY_BANDS = [("0-5m", 5), ("5-60m", 60), ("1-24h", 1440)]
+
+
+def effect_latency_profile(effects: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Effects per normalised type and delay band between session start and effect time.
+
+    Effects are kept one per effect id (latest record); only effects with a
+    real effect time whose session has a real start time count. Bands: '<0'
+    (before the session started), '0-5m', '5-60m', '1-24h', '>=1d'. The join
+    to sessions is key against key; a session holding many effects is split by
+    adaptive skew-join handling.
+    """
+    kept = latest_per_effect(effects).select(
+        match_key("session_fk").alias("session_key"),
+        F.lower(F.trim("effect_type")).alias("effect_type"),
+        parse_timestamp("created_ts").alias("_effect_time"),
+    ).where(is_real_time("_effect_time"))
+    starts = sessions.select("session_key", "created_at").where(is_real_time("created_at"))
+    joined = kept.join(starts, "session_key")
+    minutes = F.floor(
+        (F.unix_micros(F.col("_effect_time").cast("timestamp"))
+         - F.unix_micros(F.col("created_at").cast("timestamp"))) / F.lit(60_000_000)
+    )
+    band = F.when(minutes < 0, F.lit("<0"))
+    for label, upper in LATENCY_BANDS:
+        band = band.when(minutes < upper, F.lit(label))
+    band = band.otherwise(F.lit(">=1d"))
+    return joined.groupBy("effect_type", band.alias("band")).agg(
+        F.count(F.lit(1)).alias("effects"),
+        F.count_distinct("session_key").alias("sessions"),
+    )
