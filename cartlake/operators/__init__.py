@@ -1,0 +1 @@
+"""DataFrame -> DataFrame building blocks: latest record, rules, audits, ranking."""

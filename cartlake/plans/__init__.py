@@ -1,0 +1 @@
+"""Layer and report plans composed from the operators."""

@@ -1,0 +1 @@
+"""Incremental and Structured Streaming maintenance of the silver tables."""

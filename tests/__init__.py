@@ -1,0 +1 @@
+"""Tests of the cartlake library."""
