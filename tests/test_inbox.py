@@ -158,3 +158,13 @@ def test_lineage_is_one_stamp_per_batch(spark):
     rows = with_lineage(df, "exports/x.csv").collect()
     assert [r.session_id for r in rows] == ["a", "b"]
     assert {r._file_name for r in rows} == {"exports/x.csv"} and len({r._load_ts for r in rows}) == 1
+
+
+def test_unknown_kind_is_quarantined(spark):
+    odd = spark.createDataFrame(
+        [("inbox/x.csv", "returns", T1, "a,b\n1,2\n3,4")],
+        "file_name string, file_kind string, delivered_at timestamp_ntz, content string",
+    )
+    report = [(r.rule, r.violations) for r in inbox.rejections(inbox.parse_files(odd)).collect()]
+    assert report == [("file_kind", 2)]
+    assert inbox.session_rows(odd).count() == 0 and inbox.effect_rows(odd).count() == 0

@@ -32,6 +32,17 @@ def test_silver_load_publishes_three_tables(spark, tmp_path):
     assert spark.table("gold_fact_orders").count() == 7
 
 
+def test_rerunning_the_silver_load_changes_nothing(spark, tmp_path):
+    sessions_raw, effects_raw = landing_frames(spark)
+    root = str(tmp_path / "silver")
+    first, _ = pipeline.load_silver(sessions_raw, effects_raw, root)
+    second, _ = pipeline.load_silver(sessions_raw, effects_raw, root)
+    assert first != second and tables.latest_run(spark, root) == second
+    a, b = pipeline.read_silver(spark, root, first), pipeline.read_silver(spark, root, second)
+    for name in a:
+        assert a[name].exceptAll(b[name]).count() == 0 and b[name].exceptAll(a[name]).count() == 0
+
+
 def test_layout_partitions_by_month_and_keeps_null_dates(spark, tmp_path):
     sessions_raw, effects_raw = landing_frames(spark)
     root = str(tmp_path / "silver")
