@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Amounts: optional spaces, sign, digits with an optional point, spaces; nothing else.
-AMOUNT_PATTERN = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+) *\z"
+# Amounts: optional spaces, sign, digits, optionally a point and more digits, spaces; nothing else.
+AMOUNT_PATTERN = r"^ *[+-]?[0-9]+([.][0-9]+)? *\z"
 # Whole numbers: optional spaces, sign, digits, spaces.
 COUNT_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 # yyyy-MM-dd, optionally space-or-T HH:mm:ss[.fraction], optionally Z or +-HH:mm (ignored).

@@ -21,8 +21,8 @@ def _one(spark, expr, value, schema="v string"):
     ("12.345", Decimal("12.35")),
     ("-12.345", Decimal("-12.35")),
     (" 7 ", Decimal("7.00")),
-    ("5.", Decimal("5.00")),
-    (".5", Decimal("0.50")),
+    ("5.", None),
+    (".5", None),
     ("+3", Decimal("3.00")),
     ("1e3", None),
     ("$5", None),
