@@ -39,9 +39,13 @@ def _sessions_with_discounts(written: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def _publish(tables: dict[str, DataFrame], root: str, files: Iterable[str]) -> str:
-    """Commit a version; with both states present it also holds sessions with discounts,
-    joined from the states as written in the same version."""
+def _publish(tables: dict, root: str, files: Iterable[str]) -> str:
+    """Commit a version; with both states present it also holds sessions with discounts.
+
+    Derived tables (summary, sessions with discounts) are given as functions of
+    the tables already written in the version, so they read the merged state
+    back instead of recomputing the merge.
+    """
     out: dict = dict(tables)
     if "session_records" in tables and "effects_summary" in tables:
         out["sessions_with_discounts"] = _sessions_with_discounts
@@ -53,13 +57,12 @@ def ensure_base(spark: SparkSession, root: str, sessions_raw: DataFrame, effects
     """Build and commit the first version from the landed history if none exists."""
     if latest_run(spark, root) is not None:
         return
-    tables: dict[str, DataFrame] = {}
+    tables: dict = {}
     if SESSIONS in parts:
         tables["session_records"] = state.session_state(sessions_raw)
     if EFFECTS in parts:
-        effects = state.effect_state(effects_raw)
-        tables["effect_records"] = effects
-        tables["effects_summary"] = silver.summarize_kept_effects(effects)
+        tables["effect_records"] = state.effect_state(effects_raw)
+        tables["effects_summary"] = lambda written: silver.summarize_kept_effects(written["effect_records"])
     _publish(tables, root, [])
 
 
@@ -91,15 +94,17 @@ def apply_delivery(spark: SparkSession, root: str, files: DataFrame) -> str:
     names = [r[0] for r in files.select("file_name").collect()]
     tables = current(spark, root)
     parsed = inbox.parse_files(files).drop("content").persist(StorageLevel.MEMORY_AND_DISK)
-    out: dict[str, DataFrame] = {}
+    out: dict = {}
     if "session_records" in tables:
         session_rows = inbox.land_records(parsed, "customer_sessions")
         out["session_records"] = state.merge_session_state(tables["session_records"], session_rows)
     if "effect_records" in tables:
         effect_rows = inbox.land_records(parsed, "effects")
-        merged_effects = state.merge_effect_state(tables["effect_records"], effect_rows)
-        out["effect_records"] = merged_effects
-        out["effects_summary"] = state.merge_summary(tables["effects_summary"], merged_effects, effect_rows)
+        previous_summary = tables["effects_summary"]
+        out["effect_records"] = state.merge_effect_state(tables["effect_records"], effect_rows)
+        out["effects_summary"] = lambda written: state.merge_summary(
+            previous_summary, written["effect_records"], effect_rows
+        )
     try:
         return _publish(out, root, names)
     finally:
