@@ -105,7 +105,7 @@ def effect_type_hourly_stream(spark: SparkSession, inbox_dir: str, checkpoint_di
 
 
 def late_session_window_stream(spark: SparkSession, inbox_dir: str, checkpoint_dir: str, out_dir: str,
-                               window: str = "1 day", watermark: str = "2 days") -> DataFrame:
+                               window: str = "1 day", watermark: str = "7 days") -> DataFrame:
     """Sessions per channel and event-time window; records arriving too late are dropped.
 
     Event time is the session start. A record is too late when its delivery
@@ -113,8 +113,9 @@ def late_session_window_stream(spark: SparkSession, inbox_dir: str, checkpoint_d
     counting. (Spark's watermark alone only guarantees that records within the
     delay are counted; a late record for a window it never saw may still be
     counted, so the rule is stated explicitly.) A session is counted once
-    (repeats within the watermark are dropped), and a window is emitted, once,
-    when the watermark passes its end.
+    (repeats within the watermark are dropped). Each batch emits the windows it
+    changed (update mode); the result holds every window's newest count, and the
+    watermark lets the state of windows behind it be dropped.
     """
     files = inbox_stream(spark, inbox_dir).where(F.col("file_kind") == "customer_sessions")
     rows = inbox.land_records(inbox.parse_files(files), "customer_sessions")
@@ -135,9 +136,13 @@ def late_session_window_stream(spark: SparkSession, inbox_dir: str, checkpoint_d
     )
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(out_dir)
+        batch.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(out_dir)
 
-    _run(counts.writeStream.outputMode("append").foreachBatch(append), checkpoint_dir)
-    return _read_or_empty(
-        spark, out_dir, "window_start timestamp_ntz, window_end timestamp_ntz, channel string, sessions bigint"
+    _run(counts.writeStream.outputMode("update").foreachBatch(append), checkpoint_dir)
+    emitted = _read_or_empty(
+        spark, out_dir,
+        "window_start timestamp_ntz, window_end timestamp_ntz, channel string, sessions bigint, batch bigint",
+    )
+    return emitted.groupBy("window_start", "window_end", "channel").agg(
+        F.max_by("sessions", "batch").alias("sessions")
     )

@@ -199,6 +199,8 @@ def test_late_window_drops_records_behind_the_watermark(spark, tmp_path):
         spark.createDataFrame(
             [(f"in/w{i}.csv", "customer_sessions", dt.datetime(2025, 5, 5 + 4 * i, 12), content)], INBOX_SCHEMA
         ).coalesce(1).write.mode("append").parquet(inbox_dir)
-    out = streams.late_session_window_stream(spark, inbox_dir, str(tmp_path / "cp"), str(tmp_path / "out"))
+    out = streams.late_session_window_stream(spark, inbox_dir, str(tmp_path / "cp"), str(tmp_path / "out"),
+                                             watermark="2 days")
     windows = {(r.window_start.date(), r.channel): r.sessions for r in out.collect()}
-    assert windows == {(dt.date(2025, 5, 4), "Online"): 1, (dt.date(2025, 5, 5), "Online"): 1}
+    assert windows == {(dt.date(2025, 5, 4), "Online"): 1, (dt.date(2025, 5, 5), "Online"): 1,
+                       (dt.date(2025, 5, 9), "Online"): 1}
