@@ -49,6 +49,11 @@ def basket_size_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.basket_size_revenue(open_warehouse(spark, data_dir).swd)
 
 
+def store_basket_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed sessions and net revenue per store, month and cart-size band."""
+    return reports.store_basket_mix(open_warehouse(spark, data_dir).swd)
+
+
 def hourly_channel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions and closed sessions by hour of day and channel."""
     return reports.hourly_channel_profile(open_warehouse(spark, data_dir).sessions)

@@ -285,3 +285,42 @@ def stratified_sample(df: DataFrame, stratum: str, fractions: dict[str, float] |
         rate = F.when(F.col(stratum) == F.lit(value), F.lit(fraction)).otherwise(rate)
     draw = (F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(1_000_000)) / F.lit(1_000_000.0))
     return df.where(draw < rate)
+
+
+def basket_band(items: Column) -> Column:
+    """Cart-size band: 'unknown' (NULL), '<0', '0', '1', '2-3', '4-6', '7+'."""
+    return (
+        F.when(items.isNull(), F.lit("unknown"))
+        .when(items < 0, F.lit("<0"))
+        .when(items == 0, F.lit("0"))
+        .when(items == 1, F.lit("1"))
+        .when(items <= 3, F.lit("2-3"))
+        .when(items <= 6, F.lit("4-6"))
+        .otherwise(F.lit("7+"))
+    )
+
+
+def store_basket_mix(swd: DataFrame) -> DataFrame:
+    """Closed sessions and net revenue per store key, month and cart-size band.
+
+    Store key as for cancellation rates (store id, else 'ONLINE' for online
+    sessions; matched ignoring case and trailing spaces, greatest spelling).
+    Only sessions with a real start time count. The store's spelling is taken
+    over its per-month rows, so the window is bounded by months and bands.
+    """
+    rows = swd.where(is_closed("state") & is_real_time("created_at")).withColumn(
+        "_key", store_key("store_integration_id", "channel")
+    ).where(F.col("_key").isNotNull())
+    mix = rows.groupBy(
+        match_key("_key").alias("_store"),
+        F.trunc(F.to_date("created_at"), "month").alias("month"),
+        basket_band(F.col("number_of_cart_items")).alias("band"),
+    ).agg(
+        F.max("_key").alias("_spelling"),
+        F.count(F.lit(1)).alias("sessions"),
+        _sum_money(F.col("net_revenue")).alias("net"),
+    )
+    return mix.select(
+        F.max("_spelling").over(Window.partitionBy("_store")).alias("store_key"),
+        "month", "band", "sessions", "net",
+    )
