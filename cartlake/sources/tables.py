@@ -55,7 +55,8 @@ def month_of(ts_col: str) -> F.Column:
 
 
 def write_time_layout(df: DataFrame, path: str, ts_col: str = "created_at",
-                      sort_cols: tuple[str, ...] = ("state", "channel")) -> None:
+                      sort_cols: tuple[str, ...] = ("state", "channel"),
+                      tie_col: str = "session_id") -> None:
     """Write ``df`` partitioned by month of ``ts_col``, range-split and sorted inside.
 
     The range split leaves the partition count to adaptive execution, which
@@ -63,10 +64,14 @@ def write_time_layout(df: DataFrame, path: str, ts_col: str = "created_at",
     the time keeps tasks even however the months are skewed, and sorting by
     state and channel inside each file gives Parquet row-group statistics that
     let state and channel filters skip row groups. NULL times are kept in the
-    default partition.
+    default partition. ``tie_col`` (when present) extends the range key so that
+    rows sharing one time, NULL included, can still be split across tasks.
     """
     laid_out = df.withColumn(MONTH_COLUMN, month_of(ts_col))
-    laid_out = laid_out.repartitionByRange(F.col(MONTH_COLUMN), F.col(ts_col))
+    range_key = [F.col(MONTH_COLUMN), F.col(ts_col)]
+    if tie_col in df.columns:
+        range_key.append(F.col(tie_col))
+    laid_out = laid_out.repartitionByRange(*range_key)
     laid_out = laid_out.sortWithinPartitions(MONTH_COLUMN, *sort_cols, ts_col)
     laid_out.write.mode("overwrite").partitionBy(MONTH_COLUMN).parquet(path)
 
