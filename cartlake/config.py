@@ -8,7 +8,6 @@ names for lineage cuts; only when it is unset (a local run) is one created.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -49,8 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder below the shared checkpoint root for one run of ``purpose``."""
-    path = os.path.join(checkpoint_root(spark), "cartlake", purpose, uuid.uuid4().hex)
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """The path of a folder not yet used, below the shared checkpoint root, for one run of ``purpose``.
+
+    Spark's writers make it when they first write there.
+    """
+    return "/".join((checkpoint_root(spark).rstrip("/"), "cartlake", purpose, uuid.uuid4().hex))
