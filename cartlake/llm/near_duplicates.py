@@ -261,7 +261,7 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
         "close-signatures",
     )
     texts = documents.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string")).join(
-        paired.select("node").distinct(), "node", "left_semi"
+        paired.select("node").distinct().hint("merge"), "node", "left_semi"
     )
     sets = texts.mapInArrow(_shingle_sets(width), "node long, shingles binary")
     compared = paired.join(sets, "node")
