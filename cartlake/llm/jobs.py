@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlake.config import new_work_dir
+from cartlake.llm.exact_copies import exact_copy_owners
 from cartlake.llm.near_duplicates import near_duplicate_groups
+from cartlake.llm.token_files import token_shard_index, write_token_shards
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,3 +19,16 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles, directly or through others."""
     return near_duplicate_groups(_table(spark, data_dir, "documents"), width=4, percent=80)
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the smallest id among the exact copies of its text."""
+    return exact_copy_owners(_table(spark, data_dir, "documents"))
+
+
+def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions and checksums of all documents' token ids, read back from the shards they were written to."""
+    path = new_work_dir(spark, "token-shards")
+    tokenizer_path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    write_token_shards(_table(spark, data_dir, "documents"), path, tokenizer_path, end_id=2)
+    return token_shard_index(spark, path)
