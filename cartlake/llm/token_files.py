@@ -24,11 +24,11 @@ from cartlake.llm.simple8b import pack, unpack
 #: A block ends with the document that brings it to this many ids.
 BLOCK_TOKENS = 1 << 16
 #: Encoded words a task remembers, and the longest it remembers, which bounds its memory.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 900_000
 CACHED_LENGTH = 48
 
 _BLOCK = "shard int, block int, n_tokens long, doc_ids binary, lengths binary, words binary"
-_SEPARATOR = "<|startoftext|>"
+_SEPARATOR = "\x01"
 
 
 class WordEncoder:
@@ -43,9 +43,12 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
-        self._separator_id = self._tokenizer.token_to_id(_SEPARATOR)
+        self._separator_ids = self._ids_of(_SEPARATOR)
         self._forget()
 
+    def _ids_of(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.uint32)
+
     def _forget(self) -> None:
         self._slots: dict[str, int] = {"": 0}
         self._ids = np.empty(0, dtype=np.uint32)
@@ -74,21 +77,20 @@ class WordEncoder:
         return ids, lengths + 1
 
     def _learn(self, words: list[str]) -> None:
-        plain = [word for word in words if "<|" not in word]
-        odd = [word for word in words if "<|" in word]
+        plain = [word for word in words if _SEPARATOR not in word]
+        odd = [word for word in words if _SEPARATOR in word]
         found: list[np.ndarray] = []
         sizes: list[np.ndarray] = []
-        if self._separator_id is None:
+        if len(self._separator_ids) != 1:
             plain, odd = [], words
         for start in range(0, len(plain), 2000):
             # One call for many words: the separator's id shows where each ends.
-            some = plain[start: start + 2000]
-            ids = np.array(self._tokenizer.encode(_SEPARATOR.join([*some, ""]), add_special_tokens=False).ids, dtype=np.uint32)
-            cuts = np.flatnonzero(ids == self._separator_id)
+            ids = self._ids_of(f" {_SEPARATOR} ".join([*plain[start: start + 2000], ""]))
+            cuts = np.flatnonzero(ids == self._separator_ids[0])
             found.append(np.delete(ids, cuts))
             sizes.append(np.diff(cuts, prepend=-1) - 1)
         for word in odd:
-            ids = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, dtype=np.uint32)
+            ids = self._ids_of(word)
             found.append(ids)
             sizes.append(np.array([len(ids)]))
         if words:
