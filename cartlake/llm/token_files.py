@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,19 +18,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartlake.llm.remembered import RememberedWords
 from cartlake.llm.simple8b import pack, unpack
 
 #: A block ends with the document that brings it to this many ids.
 BLOCK_TOKENS = 1 << 16
-#: Encoded words a task remembers, and the longest it remembers, which bounds its memory.
-CACHED_WORDS = 900_000
-CACHED_LENGTH = 48
 
 _BLOCK = "shard int, block int, n_tokens long, doc_ids binary, lengths binary, words binary"
 _SEPARATOR = "\x01"
 
 
-class WordEncoder:
+class WordEncoder(RememberedWords):
     """Encodes texts with a tokenizer that never joins what spaces or line feeds separate.
 
     Such a text's ids are those of its words in order, so each distinct word
@@ -39,50 +36,28 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer_path: str) -> None:
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
         self._separator_ids = self._ids_of(_SEPARATOR)
-        self._forget()
 
     def _ids_of(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.uint32)
 
-    def _forget(self) -> None:
-        self._slots: dict[str, int] = {"": 0}
-        self._ids = np.empty(0, dtype=np.uint32)
-        self._ends = np.zeros(1, dtype=np.int64)
-
     def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, each text closed by ``end_id``, and the number of ids of each text."""
-        if len(self._slots) > CACHED_WORDS:
-            self._forget()
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list(set().union(*split).difference(self._slots)) if split else []
-        self._learn(new)
-        counts = np.fromiter(map(len, split), dtype=np.int64, count=len(split))
-        slots = np.fromiter(map(self._slots.__getitem__, chain.from_iterable(split)), dtype=np.int64, count=int(counts.sum()))
-        starts = np.concatenate(([0], self._ends[:-1]))
-        sizes = (self._ends - starts)[slots]
-        ends = np.cumsum(sizes)
-        # Position within the remembered ids of every id of every word.
-        places = np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(starts[slots] - ends + sizes, sizes)
-        totals = np.concatenate(([0], ends))[np.cumsum(counts)]
-        lengths = np.diff(totals, prepend=0)
-        ids = np.insert(self._ids[places], totals, end_id)
-        for word in new:
-            if len(word) > CACHED_LENGTH:
-                del self._slots[word]
-        return ids, lengths + 1
-
-    def _learn(self, words: list[str]) -> None:
+        ids, ends = self.encode_words([text.replace("\n", " ").split(" ") for text in texts])
+        return np.insert(ids, ends, end_id), np.diff(ends, prepend=0) + 1
+
+    def _encode_new(self, words: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
         plain = [word for word in words if _SEPARATOR not in word]
         odd = [word for word in words if _SEPARATOR in word]
-        found: list[np.ndarray] = []
-        sizes: list[np.ndarray] = []
         if len(self._separator_ids) != 1:
             plain, odd = [], words
+        found: list[np.ndarray] = []
+        sizes: list[np.ndarray] = []
         for start in range(0, len(plain), 2000):
             # One call for many words: the separator's id shows where each ends.
             ids = self._ids_of(f" {_SEPARATOR} ".join([*plain[start: start + 2000], ""]))
@@ -90,14 +65,9 @@ class WordEncoder:
             found.append(np.delete(ids, cuts))
             sizes.append(np.diff(cuts, prepend=-1) - 1)
         for word in odd:
-            ids = self._ids_of(word)
-            found.append(ids)
-            sizes.append(np.array([len(ids)]))
-        if words:
-            first = len(self._ends)
-            self._slots.update(zip([*plain, *odd], range(first, first + len(words)), strict=True))
-            self._ends = np.concatenate((self._ends, self._ends[-1] + np.cumsum(np.concatenate(sizes))))
-            self._ids = np.concatenate((self._ids, *found))
+            found.append(self._ids_of(word))
+            sizes.append(np.array([len(found[-1])]))
+        return [*plain, *odd], np.concatenate(found), np.concatenate(sizes)
 
 
 _encoders: dict[str, WordEncoder] = {}

@@ -31,6 +31,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def _powers(base: np.uint64, count: int) -> np.ndarray:
     powers = np.full(count, base, dtype=np.uint64)
     powers[0] = 1
@@ -68,7 +74,7 @@ class WordHasher:
         found = []
         for start, end in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):
             if end - start >= width:
-                found.append(np.unique(rolled[start: end - width + 1]))
+                found.append(distinct(rolled[start: end - width + 1]))
             elif end > start:
                 factors = np.arange(3, 3 + 2 * (end - start), 2, dtype=np.uint64) ** np.uint64(9)
                 found.append(mix(np.sum(hashes[start:end] * factors, keepdims=True) + np.uint64(end - start)))
