@@ -180,7 +180,7 @@ class PieceEncoder(RememberedWords):
         froms, ends = np.concatenate((froms, others)), np.concatenate((ends, others + 1))
         pieces = np.concatenate((pieces, np.full(len(others), _NONE - 1)))
         depth = ends - begin[froms]
-        order = np.argsort(depth, kind="stable")
+        order = np.argsort(depth.astype(np.uint16) if depth.max() < 1 << 16 else depth, kind="stable")
         froms, ends, pieces, depth = froms[order], ends[order], pieces[order], depth[order]
         first = begin[froms] == froms
         last = np.full(len(text) + 1, _NONE, dtype=np.int64)
@@ -261,7 +261,7 @@ def _suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
         following = np.append(rank[length:], np.full(min(length, len(rank)), 0))
         rank = np.unique((rank << 32) | following, return_inverse=True)[1] + 1
         length *= 2
-    return np.argsort(rank, kind="stable")
+    return np.argsort(rank)
 
 
 def _bisect(text, suffixes, k, low, high, letter) -> np.ndarray:

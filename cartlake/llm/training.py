@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Longer texts aren't taken into training samples, which bounds a sample's size; they are scored like all others.
@@ -26,7 +26,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, per_cla
     return [(row.text, row.label) for row in sorted(rows, key=lambda row: (row.doc_id * 2654435761 % (1 << 32), row.text))]
 
 
-def in_fold(doc_id: str, folds: int, fold: int) -> F.Column:
+def in_fold(doc_id: str, folds: int, fold: int) -> Column:
     """Whether the CRC-32 of the id as text leaves ``fold`` when divided by ``folds``; false without an id."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == fold, F.lit(False))
 
