@@ -25,6 +25,8 @@ TIMESTAMP_PATTERN = (
 
 BLANK_TIMESTAMP = "1900-01-01 00:00:00"
 ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
+# The parser reads nine digits of a fraction; further ones are cut.
+LONG_FRACTION = r"([.][0-9]{9})[0-9]+\z"
 CANONICAL_FORMAT = "yyyy-MM-dd[ HH:mm:ss[.SSSSSSSSS]]"
 
 
@@ -75,6 +77,7 @@ def parse_timestamp(c: str | Column, round_to_ms: bool = True) -> Column:
     text = F.trim(F.replace(_col(c), F.lit(" UTC"), F.lit("")))
     canonical = F.regexp_replace(text, ZONE_SUFFIX, "")
     canonical = F.regexp_replace(canonical, "T", " ")
+    canonical = F.regexp_replace(canonical, LONG_FRACTION, "$1")
     parsed = F.try_to_timestamp(canonical, F.lit(CANONICAL_FORMAT))
     if round_to_ms:
         parsed = F.date_trunc("millisecond", parsed + F.expr("INTERVAL 500 MICROSECONDS"))

@@ -2,7 +2,8 @@
 
 A window without ``partitionBy`` moves every row into one task. Instead the
 distinct values are range-partitioned, ranked inside each range, and shifted by
-the number of values in all earlier ranges. The shift table has one row per
+the number of values in all earlier ranges. Rows and ranges are written once, so
+the input is computed once and all steps see the same ranges. The shift table has one row per
 partition, so it is bounded by configuration, not by data.
 """
 
@@ -11,12 +12,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlake.config import new_work_dir
+
 
 def dense_rank_desc(df: DataFrame, value_col: str, rank_col: str = "rank") -> DataFrame:
     """Add ``rank_col``: dense rank of ``value_col`` descending (1 highest); NULLs rank last."""
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+
+    def written(rows: DataFrame) -> DataFrame:
+        path = new_work_dir(spark, "ranking")
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    df = written(df)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     values = df.select(F.col(value_col).alias("_v")).where(F.col("_v").isNotNull()).distinct()
-    ranged = values.repartitionByRange(parts, F.desc("_v")).withColumn("_part", F.spark_partition_id())
+    ranged = written(values.repartitionByRange(parts, F.desc("_v")).withColumn("_part", F.spark_partition_id()))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(F.desc("_v")))
     )

@@ -22,6 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.config import new_work_dir
 from cartlake.functions.calendar import is_real_time
 from cartlake.functions.text import match_key
 from cartlake.operators.rules import store_key
@@ -79,7 +80,10 @@ def finished_sessions(features: DataFrame) -> DataFrame:
 
 def cancellation_propensity(swd: DataFrame) -> DataFrame:
     """Probability that each open session ends cancelled rather than closed."""
-    features = session_features(swd)
+    # Scaling, regression and scoring each read the features; write them once.
+    path = new_work_dir(swd.sparkSession, "session-features")
+    session_features(swd).write.parquet(path)
+    features = swd.sparkSession.read.parquet(path)
     model = propensity_pipeline().fit(finished_sessions(features))
     scored = model.transform(features.where(F.col("state") == "open"))
     return scored.select(
@@ -89,7 +93,11 @@ def cancellation_propensity(swd: DataFrame) -> DataFrame:
 
 
 def store_daily_series(swd: DataFrame, end: str) -> DataFrame:
-    """Closed-session net revenue per store key and day up to ``end``, missing days as 0."""
+    """Closed-session net revenue per store key and day, missing days as 0.
+
+    The series end with the last day on which any session started, ``end`` at the
+    latest: days between it and ``end`` say nothing about revenue.
+    """
     rows = swd.where((F.col("state") == "closed") & is_real_time("created_at")).withColumn(
         "_key", store_key("store_integration_id", "channel")
     ).where(F.col("_key").isNotNull() & (F.to_date("created_at") <= F.lit(end).cast("date")))
@@ -100,10 +108,9 @@ def store_daily_series(swd: DataFrame, end: str) -> DataFrame:
     stores = daily.groupBy("store_key_match").agg(
         F.max("_spelling").alias("store_key"), F.min("day").alias("_first")
     )
-    spine = stores.select(
-        "store_key_match", "store_key",
-        F.explode(F.sequence("_first", F.lit(end).cast("date"))).alias("day"),
-    )
+    started = F.to_date("created_at")
+    last = swd.where(is_real_time("created_at") & (started <= F.lit(end).cast("date"))).agg(F.max(started)).scalar()
+    spine = stores.select("store_key_match", "store_key", F.explode(F.sequence("_first", last)).alias("day"))
     return spine.join(daily.drop("_spelling"), ["store_key_match", "day"], "left").select(
         "store_key", "day", F.coalesce("net", F.lit(0.0)).alias("net")
     )
@@ -119,8 +126,8 @@ def _design(days: pd.Series, origin: pd.Timestamp) -> np.ndarray:
     return np.column_stack(cols)
 
 
-def fit_and_forecast(history: pd.DataFrame, horizon: int, ridge: float = 1.0) -> pd.DataFrame:
-    """Ridge fit of level + weekly trend + day-of-week effects; the next ``horizon`` days."""
+def fit_and_forecast(history: pd.DataFrame, horizon: int, end: str | None = None, ridge: float = 1.0) -> pd.DataFrame:
+    """Ridge fit of level + weekly trend + day-of-week effects; ``horizon`` days after ``end`` or the history."""
     history = history.sort_values("day")
     origin = pd.to_datetime(history["day"]).min()
     x = _design(history["day"], origin)
@@ -128,7 +135,7 @@ def fit_and_forecast(history: pd.DataFrame, horizon: int, ridge: float = 1.0) ->
     penalty = ridge * np.eye(x.shape[1])
     penalty[0, 0] = 0.0
     coef = np.linalg.solve(x.T @ x + penalty, x.T @ y)
-    last = pd.to_datetime(history["day"]).max()
+    last = pd.to_datetime(end or history["day"].max())
     future = pd.Series(pd.date_range(last + pd.Timedelta(days=1), periods=horizon, freq="D"))
     forecast = _design(future, origin) @ coef
     return pd.DataFrame({
@@ -142,7 +149,7 @@ def daily_store_revenue_forecast(swd: DataFrame, end: str, horizon: int = 14) ->
     """Per store, forecast daily net revenue for the ``horizon`` days after ``end``."""
     series = store_daily_series(swd, end)
     return series.groupBy("store_key").applyInPandas(
-        lambda pdf: fit_and_forecast(pdf, horizon), FORECAST_SCHEMA
+        lambda pdf: fit_and_forecast(pdf, horizon, end), FORECAST_SCHEMA
     )
 
 

@@ -146,7 +146,7 @@ def basket_size_revenue(swd: DataFrame) -> DataFrame:
     """Closed sessions per cart size: count, mean total, summed net revenue."""
     return swd.where(is_closed("state")).groupBy("number_of_cart_items").agg(
         F.count(F.lit(1)).alias("sessions"),
-        F.avg("total_usd").cast("double").alias("avg_total_usd"),
+        (F.sum("total_usd").cast("double") / F.count("total_usd")).alias("avg_total_usd"),
         _sum_money(F.col("net_revenue")).alias("net"),
     )
 

@@ -104,6 +104,12 @@ def effect_type_hourly_stream(spark: SparkSession, inbox_dir: str, checkpoint_di
     return _latest_version(spark, out_dir, "hour_start timestamp_ntz, effect_type string, effects bigint")
 
 
+def started_after_delivery(files: DataFrame) -> DataFrame:
+    """``file_name, records``: session records per delivered file whose start time lies after the delivery."""
+    rows = inbox.session_rows(files).where(parse_timestamp("created") > F.col("_load_ts"))
+    return rows.groupBy(F.col("_file_name").alias("file_name")).agg(F.count(F.lit(1)).alias("records"))
+
+
 def late_session_window_stream(spark: SparkSession, inbox_dir: str, checkpoint_dir: str, out_dir: str,
                                window: str = "1 day", watermark: str = "7 days") -> DataFrame:
     """Sessions per channel and event-time window; records arriving too late are dropped.
@@ -112,15 +118,17 @@ def late_session_window_stream(spark: SparkSession, inbox_dir: str, checkpoint_d
     time is more than ``watermark`` after its event time; it is dropped before
     counting. (Spark's watermark alone only guarantees that records within the
     delay are counted; a late record for a window it never saw may still be
-    counted, so the rule is stated explicitly.) A session is counted once
-    (repeats within the watermark are dropped). Each batch emits the windows it
+    counted, so the rule is stated explicitly.) A start time after the record's
+    delivery is a clock error that would move the watermark past all real data, so
+    such records stay out; ``started_after_delivery`` counts them. A session is
+    counted once (repeats within the watermark are dropped). Each batch emits the windows it
     changed (update mode); the result holds every window's newest count, and the
     watermark lets the state of windows behind it be dropped.
     """
     files = inbox_stream(spark, inbox_dir).where(F.col("file_kind") == "customer_sessions")
     rows = inbox.land_records(inbox.parse_files(files), "customer_sessions")
     created = parse_timestamp("created")
-    on_time = created >= F.col("_load_ts") - F.expr(f"INTERVAL {watermark}")
+    on_time = created.between(F.col("_load_ts") - F.expr(f"INTERVAL {watermark}"), F.col("_load_ts"))
     events = rows.select(
         match_key("session_id").alias("session_key"),
         created.cast("timestamp").alias("created_at"),
