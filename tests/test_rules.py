@@ -173,3 +173,11 @@ def test_result_does_not_depend_on_partitioning(fixture_tables):
         a = silver.public(tables[name], silver.PUBLIC_COLUMNS[name])
         b = silver.public(shuffled[name], silver.PUBLIC_COLUMNS[name])
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_layers_reconcile_over_the_fixture(fixture_tables):
+    landed, _, tables, _ = fixture_tables
+    counts = silver_checks.layer_reconciliation(
+        landed, tables["customer_sessions"], tables["sessions_with_discounts"], tables["effects_summary"]).first()
+    # Ten records of nine sessions; effects name seven of them and one that never landed.
+    assert tuple(counts) == (9, 9, 9, 8)
