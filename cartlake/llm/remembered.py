@@ -7,7 +7,7 @@ from itertools import chain
 import numpy as np
 
 #: Encoded words a task remembers, and the longest it remembers, which bounds its memory.
-CACHED_WORDS = 900_000
+CACHED_WORDS = 450_000
 CACHED_LENGTH = 48
 
 
@@ -21,6 +21,21 @@ class RememberedWords:
         self._slots: dict[str, int] = {"": 0}
         self._ids = np.empty(0, dtype=np.uint32)
         self._ends = np.zeros(1, dtype=np.int64)
+        self._uses = np.zeros(1, dtype=np.int32)  # batches that held the word, since the last clearing
+
+    def _forget_rare(self) -> None:
+        """Keep only words that several batches held; nothing if those are too many as well."""
+        kept = [(word, slot) for word, slot in self._slots.items() if slot and self._uses[slot] > 1]
+        ids, ends = self._ids, self._ends
+        self._forget()
+        if not kept or len(kept) > CACHED_WORDS // 2:
+            return
+        slots = np.array([slot for _, slot in kept])
+        sizes = ends[slots] - ends[slots - 1]
+        self._slots.update((word, k) for k, (word, _) in enumerate(kept, 1))
+        self._ends = np.concatenate(([0], np.cumsum(sizes)))
+        self._ids = ids[np.arange(int(sizes.sum())) + np.repeat(ends[slots] - self._ends[1:], sizes)]
+        self._uses = np.zeros(len(kept) + 1, dtype=np.int32)
 
     def _encode_new(self, words: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """The words in an order of choice, all their ids, and how many each has."""
@@ -29,7 +44,7 @@ class RememberedWords:
     def encode_words(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and where each text's ids end."""
         if len(self._slots) > CACHED_WORDS:
-            self._forget()
+            self._forget_rare()
         new = list(set().union(*texts).difference(self._slots)) if texts else []
         if new:
             ordered, ids, sizes = self._encode_new(new)
@@ -37,8 +52,10 @@ class RememberedWords:
             self._slots.update(zip(ordered, range(first, first + len(ordered)), strict=True))
             self._ends = np.concatenate((self._ends, self._ends[-1] + np.cumsum(sizes)))
             self._ids = np.concatenate((self._ids, ids.astype(np.uint32)))
+            self._uses = np.append(self._uses, np.zeros(len(ordered), dtype=np.int32))
         counts = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
         slots = np.fromiter(map(self._slots.__getitem__, chain.from_iterable(texts)), dtype=np.int64, count=int(counts.sum()))
+        self._uses[slots] += 1  # once a batch, however often a word occurs in it
         starts = np.concatenate(([0], self._ends[:-1]))
         sizes = (self._ends - starts)[slots]
         ends = np.cumsum(sizes)
