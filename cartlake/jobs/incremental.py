@@ -24,7 +24,7 @@ def _maintained(spark: SparkSession, data_dir: str, part: str) -> dict[str, Data
 def incremental_session_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver sessions after upserting every delivered session file, in delivery order."""
     tables = _maintained(spark, data_dir, incremental.SESSIONS)
-    return silver.type_sessions(tables["session_records"]).select(*silver.PUBLIC_COLUMNS["customer_sessions"])
+    return tables["customer_sessions"].select(*silver.PUBLIC_COLUMNS["customer_sessions"])
 
 
 def incremental_effects_merge(spark: SparkSession, data_dir: str) -> DataFrame:

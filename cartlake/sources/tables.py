@@ -3,9 +3,13 @@
 A published set of tables lives in its own run folder. The set becomes visible
 only when a row naming the run is appended to the commit log, which happens
 after every table is written and audited; Spark's file commit makes that append
-atomic. Readers resolve the newest committed run once and read every table of
-the set from it, so they see all new tables or all old ones. One writer at a
-time is assumed.
+atomic. Readers resolve the committed runs once and read every table of the
+set from them, so they see all new tables or all old ones. One writer at a time
+is assumed.
+
+A run either replaces all earlier ones or extends them: tables that only grow are
+read from the newest replacing run and those that extend it, so an addition
+costs what it adds.
 """
 
 from __future__ import annotations
@@ -15,11 +19,13 @@ import os
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMIT_LOG = "_commits"
+COMMIT_SCHEMA = "run_id string, tables array<string>, extends boolean"
 RUNS = "runs"
 MONTH_COLUMN = "created_month"
 
@@ -86,15 +92,15 @@ def publish_together(
     root: str,
     layouts: dict[str, str] | None = None,
     audit: Callable[[dict[str, DataFrame]], None] | None = None,
-    applied_files: list[str] | None = None,
+    extends: bool = False,
 ) -> str:
     """Write ``tables`` as one run below ``root`` and commit it atomically; returns the run id.
 
     ``layouts`` names, per table, a time column to lay the table out by month.
     ``audit`` receives the tables as written and raises to abort; an aborted
     run is never committed, so readers keep seeing the previous one.
-    ``applied_files`` records, in the same commit, which input files the run
-    consumed, so incremental loads can apply each file exactly once.
+    With ``extends`` the rows are added to those of earlier runs (see
+    ``read_accumulated``) instead of replacing them.
     A table may be given as a function of the tables already written in this
     run (in order), so a derived table reads its inputs back instead of
     recomputing their plans.
@@ -114,46 +120,63 @@ def publish_together(
         written[name] = spark.read.parquet(path)
     if audit is not None:
         audit(written)
-    commit = spark.createDataFrame(
-        [(run_id, sorted(tables), sorted(applied_files or []))],
-        "run_id string, tables array<string>, applied_files array<string>",
-    ).withColumn("committed_at", F.current_timestamp())
+    commit = spark.createDataFrame([(run_id, sorted(tables), extends)], COMMIT_SCHEMA)
+    commit = commit.withColumn("committed_at", F.current_timestamp())
     commit.coalesce(1).write.mode("append").json(os.path.join(root, COMMIT_LOG))
     return run_id
 
 
-def latest_run(spark: SparkSession, root: str) -> str | None:
-    """The newest committed run id below ``root``, or None before the first commit."""
-    log = os.path.join(root, COMMIT_LOG)
+def committed_runs(spark: SparkSession, root: str) -> list[Row]:
+    """``run_id, tables, extends`` of every committed run below ``root``, oldest first: one row per load."""
     try:
-        row = spark.read.schema("run_id string").json(log).agg(F.max("run_id")).first()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
+        return spark.read.schema(COMMIT_SCHEMA).json(os.path.join(root, COMMIT_LOG)).orderBy("run_id").collect()
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return []
         raise
-    return row[0] if row else None
 
 
-def applied_files(spark: SparkSession, root: str) -> DataFrame:
-    """``file_name`` of every input file recorded by a committed run below ``root``."""
-    if latest_run(spark, root) is None:
-        return spark.createDataFrame([], "file_name string")
-    log = os.path.join(root, COMMIT_LOG)
-    return (
-        spark.read.schema("run_id string, applied_files array<string>").json(log)
-        .select(F.explode("applied_files").alias("file_name")).distinct()
-    )
+def latest_run(spark: SparkSession, root: str) -> str | None:
+    """The newest committed run id below ``root``, or None before the first commit."""
+    runs = committed_runs(spark, root)
+    return runs[-1].run_id if runs else None
 
 
 def read_published(spark: SparkSession, root: str, run_id: str | None = None) -> dict[str, DataFrame]:
     """All tables of one committed run (the newest by default), resolved once."""
-    run_id = run_id or latest_run(spark, root)
-    if run_id is None:
-        raise FileNotFoundError(f"no committed run below {root}")
-    log = os.path.join(root, COMMIT_LOG)
-    names = (
-        spark.read.schema("run_id string, tables array<string>").json(log)
-        .where(F.col("run_id") == run_id).select(F.explode("tables")).collect()
-    )
-    run_dir = os.path.join(root, RUNS, run_id)
-    return {r[0]: spark.read.parquet(os.path.join(run_dir, r[0])) for r in names}
+    runs = committed_runs(spark, root)
+    chosen = [run for run in runs if run.run_id == run_id] if run_id else runs[-1:]
+    if not chosen:
+        raise FileNotFoundError(f"no committed run {run_id or ''} below {root}")
+    return _tables_of(spark, root, chosen)
+
+
+def read_accumulated(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """All tables below ``root`` with the rows of the newest replacing run and of all that extend it.
+
+    Empty before the first commit.
+    """
+    runs = committed_runs(spark, root)
+    return _tables_of(spark, root, runs[_first_current(runs):])
+
+
+def superseded_runs(spark: SparkSession, root: str) -> list[str]:
+    """Folders of committed runs that a later run replaced.
+
+    Nothing here deletes them, as a reader may still be at work on one; remove
+    them once no job that started before the replacing run is left.
+    """
+    runs = committed_runs(spark, root)
+    return [os.path.join(root, RUNS, run.run_id) for run in runs[:_first_current(runs)]]
+
+
+def _first_current(runs: list[Row]) -> int:
+    return max((k for k, run in enumerate(runs) if not run.extends), default=0)
+
+
+def _tables_of(spark: SparkSession, root: str, runs: list[Row]) -> dict[str, DataFrame]:
+    paths: dict[str, list[str]] = {}
+    for run in runs:
+        for name in run.tables:
+            paths.setdefault(name, []).append(os.path.join(root, RUNS, run.run_id, name))
+    return {name: spark.read.parquet(*found) for name, found in paths.items()}

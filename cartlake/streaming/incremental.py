@@ -1,129 +1,92 @@
 """Incremental maintenance of silver from delivered files, exactly once per file.
 
-State lives in versions below one root (see ``sources.tables``): each version
-holds the latest-record states and the silver tables derived from them, and
-its commit records which delivered files it consumed. Applying deliveries:
-
-1. the newest committed version is read (or built from the landed history);
-2. pending files (not yet recorded) are taken in ``delivered_at`` order,
-   one delivery time at a time; invalid files are quarantined and recorded so
-   they are never retried;
-3. the valid rows are merged into the states, and a new version is committed.
-
-A stop at any point leaves the last committed version intact; a restart
-re-reads the ledger and continues with the first unrecorded delivery. Because
-merging is idempotent, even a delivery applied twice changes nothing.
+Below one root lie the latest landed records: a base built from the landed
+history, and for every load the latest records among the rows it brought (see
+``sources.tables``). A load therefore writes what was delivered, however large
+the tables are. Readers take the latest record over all of them and derive the
+silver tables from these; ``compact`` folds everything into a new base.
+
+Each load records the names of its files, invalid ones too, in the same commit as
+its rows. A stop at any point leaves the last commit intact, and a restart takes
+up the files not yet recorded. Delivery order lives in the landing time of the
+records, so files loaded together or in turn give the same tables.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartlake.plans import silver
+from cartlake.plans.bronze import parsed_once
 from cartlake.sources import inbox
-from cartlake.sources.tables import applied_files, latest_run, publish_together, read_published
+from cartlake.sources.tables import publish_together, read_accumulated
 from cartlake.streaming import state
 
-SESSIONS = "sessions"
-EFFECTS = "effects"
+SESSIONS = "session_records"
+EFFECTS = "effect_records"
 ALL_PARTS = (SESSIONS, EFFECTS)
-
-
-def _sessions_with_discounts(written: dict[str, DataFrame]) -> DataFrame:
-    return silver.sessions_with_discounts(
-        silver.type_sessions(written["session_records"]), written["effects_summary"]
-    )
-
-
-def _publish(tables: dict, root: str, files: Iterable[str]) -> str:
-    """Commit a version; with both states present it also holds sessions with discounts.
-
-    Derived tables (summary, sessions with discounts) are given as functions of
-    the tables already written in the version, so they read the merged state
-    back instead of recomputing the merge.
-    """
-    out: dict = dict(tables)
-    if "session_records" in tables and "effects_summary" in tables:
-        out["sessions_with_discounts"] = _sessions_with_discounts
-    return publish_together(out, root, applied_files=sorted(files))
+APPLIED_FILES = "applied_files"
 
 
 def ensure_base(spark: SparkSession, root: str, sessions_raw: DataFrame, effects_raw: DataFrame,
                 parts: tuple[str, ...] = ALL_PARTS) -> None:
-    """Build and commit the first version from the landed history if none exists."""
-    if latest_run(spark, root) is not None:
+    """Commit the latest records of the landed history if nothing is committed yet."""
+    if read_accumulated(spark, root):
         return
-    tables: dict = {}
-    if SESSIONS in parts:
-        tables["session_records"] = state.session_state(sessions_raw)
-    if EFFECTS in parts:
-        tables["effect_records"] = state.effect_state(effects_raw)
-        tables["effects_summary"] = lambda written: silver.summarize_kept_effects(written["effect_records"])
-    _publish(tables, root, [])
+    history = {SESSIONS: state.session_state(sessions_raw), EFFECTS: state.effect_state(effects_raw)}
+    no_files = spark.createDataFrame([], "file_name string")
+    publish_together({**{part: history[part] for part in parts}, APPLIED_FILES: no_files}, root)
 
 
-def current(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Tables of the newest committed version."""
-    return read_published(spark, root)
+def apply_pending(spark: SparkSession, root: str, files: DataFrame) -> bool:
+    """Add the valid rows of all files not yet recorded; False if there were none.
 
-
-def pending_deliveries(files: DataFrame, done: DataFrame) -> list[list[str]]:
-    """File names not yet applied, grouped by delivery time, oldest first.
-
-    The ledger is matched in Spark; only the names and times of pending files
-    come to the driver, to order the work.
+    Only the records kept below ``root`` are maintained; files of another kind
+    are still recorded as applied.
     """
-    pending = files.select("file_name", "delivered_at").join(done, "file_name", "left_anti")
-    rows = pending.orderBy("delivered_at", "file_name").collect()
-    groups: dict[object, list[str]] = {}
-    for r in rows:
-        groups.setdefault(r.delivered_at, []).append(r.file_name)
-    return list(groups.values())
+    held = read_accumulated(spark, root)
+    pending = files.join(held[APPLIED_FILES], "file_name", "left_anti")
+    if pending.isEmpty():
+        return False
+    with parsed_once(pending) as parsed:
+        added = {APPLIED_FILES: parsed.select("file_name").distinct()}
+        if SESSIONS in held:
+            added[SESSIONS] = state.session_state(inbox.land_records(parsed, "customer_sessions"))
+        if EFFECTS in held:
+            added[EFFECTS] = state.effect_state(inbox.land_records(parsed, "effects"))
+        publish_together(added, root, extends=True)
+    return True
+
+
+def latest_records(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The latest records over all loads, and the names of the files applied."""
+    held = read_accumulated(spark, root)
+    merge = {SESSIONS: state.merged_sessions, EFFECTS: state.merged_effects, APPLIED_FILES: DataFrame.distinct}
+    return {name: merge[name](df) for name, df in held.items()}
 
 
-def apply_delivery(spark: SparkSession, root: str, files: DataFrame) -> str:
-    """Merge the valid rows of ``files`` into the newest version and commit the next one.
+def current(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The keyed silver tables that follow from the records kept below ``root``."""
+    records = latest_records(spark, root)
+    out = {}
+    if SESSIONS in records:
+        out["customer_sessions"] = silver.type_sessions(records[SESSIONS])
+    if EFFECTS in records:
+        out["effects_summary"] = silver.summarize_kept_effects(records[EFFECTS])
+    if len(out) == 2:
+        out["sessions_with_discounts"] = silver.sessions_with_discounts(
+            out["customer_sessions"], out["effects_summary"])
+    return out
 
-    Only the states the version holds are maintained; files of another kind
-    are still recorded as applied.
-    """
-    names = [r[0] for r in files.select("file_name").collect()]
-    tables = current(spark, root)
-    parsed = inbox.parse_files(files).drop("content").persist(StorageLevel.MEMORY_AND_DISK)
-    out: dict = {}
-    if "session_records" in tables:
-        session_rows = inbox.land_records(parsed, "customer_sessions")
-        out["session_records"] = state.merge_session_state(tables["session_records"], session_rows)
-    if "effect_records" in tables:
-        effect_rows = inbox.land_records(parsed, "effects")
-        previous_summary = tables["effects_summary"]
-        out["effect_records"] = state.merge_effect_state(tables["effect_records"], effect_rows)
-        out["effects_summary"] = lambda written: state.merge_summary(
-            previous_summary, written["effect_records"], effect_rows
-        )
-    try:
-        return _publish(out, root, names)
-    finally:
-        parsed.unpersist()
-
-
-def apply_pending(spark: SparkSession, root: str, files: DataFrame) -> int:
-    """Apply every unrecorded delivery of ``files`` in delivery order; returns deliveries applied."""
-    done = applied_files(spark, root)
-    count = 0
-    for names in pending_deliveries(files, done):
-        apply_delivery(spark, root, files.where(F.col("file_name").isin(names)))
-        count += 1
-    return count
+
+def compact(spark: SparkSession, root: str) -> None:
+    """Replace base and loads by one new base, so that readers have less to merge."""
+    publish_together(latest_records(spark, root), root)
 
 
 def maintain(spark: SparkSession, root: str, sessions_raw: DataFrame, effects_raw: DataFrame,
              files: DataFrame, parts: tuple[str, ...] = ALL_PARTS) -> dict[str, DataFrame]:
-    """Bring the versioned silver state up to date with ``files``; returns the newest tables."""
+    """Bring the records below ``root`` up to date with ``files``; returns the silver tables."""
     ensure_base(spark, root, sessions_raw, effects_raw, parts)
     apply_pending(spark, root, files)
     return current(spark, root)

@@ -44,10 +44,9 @@ def sessions_with_discounts_stream(spark: SparkSession, inbox_dir: str, state_ro
                                    effects_raw: DataFrame) -> DataFrame:
     """Keep sessions-with-discounts current as files arrive; returns the table after the last batch.
 
-    Each micro-batch merges its valid files into the versioned silver state
-    (see ``incremental``) and commits a new version holding the updated table.
-    Files already in the ledger are skipped, so a batch replayed after a
-    restart changes nothing.
+    Each micro-batch adds the records of its valid files to those kept below
+    ``state_root`` (see ``incremental``). Files already recorded there are
+    skipped, so a batch replayed after a restart changes nothing.
     """
     incremental.ensure_base(spark, state_root, sessions_raw, effects_raw)
 

@@ -112,7 +112,17 @@ def test_append_marks_quarantined_files(spark, files, tmp_path):
     appended = bronze.append_files(files, root)
     quarantined = {r.file_name for r in appended[bronze.QUARANTINE].collect()}
     assert quarantined == {"inbox/s2.csv", "inbox/e2.csv", "inbox/s3.csv"}
-    assert os.path.isdir(os.path.join(root, bronze.RAW_TABLES["customer_sessions"]))
+
+
+def test_each_file_lands_once(spark, files, tmp_path):
+    root = str(tmp_path / "bronze")
+    bronze.append_files(files.where("file_name = 'inbox/s1.csv'"), root)
+    whole = bronze.append_files(files, root)
+    counts = {name: df.count() for name, df in whole.items()}
+    assert counts == {"customer_sessions_raw": 3, "effects_raw": 3, "quarantine": 3, "landed_files": 5}
+    again = bronze.append_files(files, root)
+    assert {name: df.count() for name, df in again.items()} == counts
+    assert len(tables.committed_runs(spark, root)) == 2
 
 
 def test_csv_files_on_storage_round_trip(spark, files, tmp_path):

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from cartlake.jobs.common import open_published
 from cartlake.operators.quality import ContractViolation
-from cartlake.plans import gold, pipeline, silver
+from cartlake.plans import gold, pipeline, reports, silver
 from cartlake.schemas import EFFECT_COLUMNS, EFFECT_LANDING_SCHEMA, SESSION_COLUMNS, SESSION_LANDING_SCHEMA
 from cartlake.sources import inbox, tables
 from cartlake.streaming import incremental, streams
@@ -119,39 +121,78 @@ def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def _assert_rebuilt(got, want):
+    for name, df in want.items():
+        assert _same(silver.public(got[name], silver.PUBLIC_COLUMNS[name]), df)
+
+
 def test_incremental_equals_rebuild_and_applies_once(spark, tmp_path):
     files = _files(spark)
     sessions_raw, effects_raw = landing_frames(spark)
     root = str(tmp_path / "state")
     incremental.ensure_base(spark, root, sessions_raw, effects_raw)
     # Stop after the first delivery, then resume.
-    first = incremental.pending_deliveries(files, tables.applied_files(spark, root))[0]
-    incremental.apply_delivery(spark, root, files.where(F.col("file_name").isin(first)))
-    assert incremental.apply_pending(spark, root, files) == 1
-    assert incremental.apply_pending(spark, root, files) == 0
-    assert {r.file_name for r in tables.applied_files(spark, root).collect()} == {
-        "in/s-1.csv", "in/e-1.csv", "in/e-2.csv"}
+    assert incremental.apply_pending(spark, root, files.where("delivered_at = '2025-05-01'"))
+    assert incremental.apply_pending(spark, root, files)
+    assert not incremental.apply_pending(spark, root, files)
+    assert sorted(r.file_name for r in incremental.latest_records(spark, root)["applied_files"].collect()) == [
+        "in/e-1.csv", "in/e-2.csv", "in/s-1.csv"]
     got = incremental.current(spark, root)
-    want = _batch_expectation(spark, files)
-    assert _same(silver.type_sessions(got["session_records"]).select(*silver.PUBLIC_COLUMNS["customer_sessions"]),
-                 want["customer_sessions"])
-    assert _same(got["effects_summary"].select(*silver.PUBLIC_COLUMNS["effects_summary"]), want["effects_summary"])
-    assert _same(got["sessions_with_discounts"].select(*silver.PUBLIC_COLUMNS["sessions_with_discounts"]),
-                 want["sessions_with_discounts"])
-    s2 = got["sessions_with_discounts"].where("session_id = 'S2'").first()
-    assert s2.state == "cancelled"
+    _assert_rebuilt(got, _batch_expectation(spark, files))
+    assert got["sessions_with_discounts"].where("session_id = 'S2'").first().state == "cancelled"
 
 
-def test_applying_a_delivery_twice_changes_nothing(spark, tmp_path):
+def test_a_load_writes_only_what_was_delivered(spark, tmp_path):
     files = _files(spark)
     sessions_raw, effects_raw = landing_frames(spark)
     root = str(tmp_path / "state")
-    incremental.ensure_base(spark, root, sessions_raw, effects_raw)
-    incremental.apply_pending(spark, root, files)
-    once = incremental.current(spark, root)["sessions_with_discounts"]
-    incremental.apply_delivery(spark, root, files)
-    twice = incremental.current(spark, root)["sessions_with_discounts"]
-    assert _same(once, twice)
+    incremental.maintain(spark, root, sessions_raw, effects_raw, files)
+    added = tables.read_published(spark, root)
+    assert {r.session_key for r in added["session_records"].collect()} == {"s2", "n1"}
+    assert {r.session_key for r in added["effect_records"].collect()} == {"s1", "n1"}
+
+
+def test_compacting_changes_no_result_and_frees_earlier_runs(spark, tmp_path):
+    files = _files(spark)
+    sessions_raw, effects_raw = landing_frames(spark)
+    root = str(tmp_path / "state")
+    incremental.maintain(spark, root, sessions_raw, effects_raw, files)
+    assert tables.superseded_runs(spark, root) == []
+    before = [os.path.join(root, tables.RUNS, run.run_id) for run in tables.committed_runs(spark, root)]
+    incremental.compact(spark, root)
+    assert tables.superseded_runs(spark, root) == before and len(before) == 2
+    assert not incremental.apply_pending(spark, root, files)
+    _assert_rebuilt(incremental.current(spark, root), _batch_expectation(spark, files))
+
+
+def test_quarter_headline_after_landing_new_files(spark, tmp_path):
+    sessions_raw, effects_raw = landing_frames(spark)
+    # Made-up delivery: s1 is sold for 90 instead of 100, and a new session brings 10 with 1 off.
+    deliveries = [
+        ("in/s.csv", "customer_sessions", dt.datetime(2025, 5, 1), "\n".join([
+            ",".join(SESSION_COLUMNS), "s1,2025-01-01 00:00:00 UTC,,,closed,90,,,2,ECOM",
+            "n1,2025-03-30 10:00:00 UTC,,,closed,10,,,1,web"])),
+        ("in/e.csv", "effects", dt.datetime(2025, 5, 1), "\n".join([
+            ",".join(EFFECT_COLUMNS), "e30,n1,,2025-03-30T10:00:00.000Z,setDiscountPerItem,,1"])),
+    ]
+    files = spark.createDataFrame(deliveries, INBOX_SCHEMA)
+    # Closed: 90 + 50.01 + 0 + 128 - 5 + 10; discounts: 6.5 + 6 + 3 + 7 + 1 + 1, the 7 of a cancelled session.
+    headline = (Decimal("273.01"), Decimal("24.50"), Decimal("255.51"))
+    first = pipeline.land_and_report(files, sessions_raw, effects_raw, str(tmp_path)).first()
+    assert tuple(first) == headline
+    assert pipeline.land_and_report(files, sessions_raw, effects_raw, str(tmp_path)).first() == first
+
+
+def test_reports_run_on_published_silver(spark, tmp_path):
+    sessions_raw, effects_raw = landing_frames(spark)
+    pipeline.load_silver(sessions_raw, effects_raw, str(tmp_path))
+    published = open_published(spark, str(tmp_path))
+    landed = silver.silver_tables(sessions_raw, effects_raw)["sessions_with_discounts"]
+    for report in (reports.daily_channel_revenue, reports.store_trailing_week_net):
+        got = report(published.fact)
+        assert _same(got, report(gold.fact_orders(landed)))
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(created_month" in plan
 
 
 def _write_inbox(spark, files, inbox_dir):
