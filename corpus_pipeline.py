@@ -2,6 +2,9 @@
 
 Each stage reads what the one before it kept. ``run`` writes every stage's result
 to the shared checkpoint folder, so a lost executor never repeats earlier stages.
+
+The first stage numbers the rows. Stages decide by these numbers, not by ``doc_id``,
+which rows may share or lack: each row is kept or left out for its own text.
 """
 
 from __future__ import annotations
@@ -19,32 +22,54 @@ from cartlake.llm.streams import stored
 from cartlake.llm.toxicity import score_toxicity, train_toxicity
 
 TOXIC_SCORE = 0.5
+ROW_KEY = "_row_key"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` stored with a number of its own for every row, in the order of ``doc_id``; rows without id come last."""
+    if ROW_KEY in docs.columns:
+        return docs
+    # The place in the input parts rows that share an id, or have none, so that no task gets them all.
+    placed = docs.withColumn(ROW_KEY, F.monotonically_increasing_id())
+    order = [F.col("doc_id").asc_nulls_last(), F.col(ROW_KEY)]
+    ordered = placed.repartitionByRange(*order).sortWithinPartitions(*order)
+    return stored(ordered.withColumn(ROW_KEY, F.monotonically_increasing_id()), "numbered-documents")
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """``doc_id, text`` with the row's number as its id."""
+    return docs.select(F.col(ROW_KEY).alias("doc_id"), "text")
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id isn't among ``rejected (doc_id)``; those without id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` whose number isn't among ``rejected (doc_id)``."""
+    numbers = rejected.select(F.col("doc_id").alias(ROW_KEY)).distinct()
+    return docs.join(numbers, ROW_KEY, "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the model, fitted on all labels, holds for toxic."""
     model = train_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return _without(docs, score_toxicity(docs, model).where(F.col("score") >= TOXIC_SCORE))
+    docs = _numbered(docs)
+    return _without(docs, score_toxicity(_by_row(docs), model).where(F.col("score") >= TOXIC_SCORE))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of equal texts keep the document with the smallest id."""
-    return _without(docs, exact_copy_owners(docs).where("not kept"))
+    """Of equal texts keep one row, that with the smallest id."""
+    docs = _numbered(docs)
+    return _without(docs, exact_copy_owners(_by_row(docs)).where("not kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of similar texts keep the document with the smallest id."""
-    return _without(docs, near_duplicate_groups(docs).where("not kept"))
+    """Of each group of similar texts keep one row, that with the smallest id."""
+    docs = _numbered(docs)
+    return _without(docs, near_duplicate_groups(_by_row(docs)).where("not kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that hold items of the benchmark."""
-    return _without(docs, contaminated_documents(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    docs = _numbered(docs)
+    return _without(docs, contaminated_documents(_by_row(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
