@@ -36,7 +36,8 @@ _TITLES = "|".join((*FEMALE_TITLES, *MALE_TITLES, *NEUTRAL_TITLES))
 #: What counts as an entity, the first that fits: address, network address, secret, telephone, card or account, person.
 EMAIL = r"[A-Za-z0-9._%+\-]{1,64}@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)+"
 IP = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)"
-SECRET = r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|[0-9a-f]{40}|[0-9a-f]{32}|[0-9a-f]{64})(?![A-Za-z0-9])"
+SECRET = r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{32}|[0-9A-Fa-f]{64})(?![A-Za-z0-9])"
+HEXADECIMAL = "^[0-9A-Fa-f]+$"
 PHONE = r"\+\d{1,3}[ .\-]?\(?\d{2,4}\)?(?:[ .\-]?\d{2,4}){2,4}(?!\d)"
 NUMBER = r"(?<!\d)(?:\d{3}-\d{2}-\d{4}|\d{4}(?:[ \-]?\d{4}){3}|\d{13,19})(?!\d)"
 PERSON = rf"(?<!\p{{L}})(?:{_TITLES})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
@@ -53,9 +54,10 @@ def _kind(entity: Column) -> Column:
 
 
 def _identity(kind: Column, entity: Column) -> Column:
-    """What all spellings of an entity share: digits of numbers, lower case of addresses, a person's name without title."""
+    """What all spellings of an entity share: digits of numbers, lower case of addresses and hexadecimal secrets, names without title."""
     return (
-        F.when(kind.isin("phone", "number"), F.regexp_replace(entity, r"\D", "")).when(kind == "email", F.lower(entity))
+        F.when(kind.isin("phone", "number"), F.regexp_replace(entity, r"\D", "")).when(
+            (kind == "email") | ((kind == "secret") & entity.rlike(HEXADECIMAL)), F.lower(entity))
         .when(kind == "person", F.regexp_replace(entity, rf"^(?:{_TITLES})\.? ", "")).otherwise(entity)
     )
 
@@ -98,12 +100,17 @@ def _draw(key: str, draw: int) -> Column:
 
 
 def _written(entity: Column, kind: Column, surrogate: Column) -> Column:
-    """The surrogate as ``entity`` was written: digits in the same places, a person's title in front."""
+    """The surrogate as ``entity`` was written: digits in the same places, a title in front, hexadecimal letters in its case."""
     places = F.regexp_replace(entity, r"\d", "%s")
     digits = [F.substring(surrogate, k, 1) for k in range(1, 25)]
+    # Where a token mixes cases, its capitals keep their places.
+    mixed = F.array_join(F.zip_with(
+        F.split(surrogate, ""), F.split(entity, ""), lambda new, old: F.when(old.rlike("[A-F]"), F.upper(new)).otherwise(new)), "")
+    hexadecimal = F.when(entity == F.lower(entity), surrogate).when(entity == F.upper(entity), F.upper(surrogate)).otherwise(mixed)
     return (
         F.when(kind.isin("phone", "number"), F.call_function("format_string", places, *digits))
-        .when(kind == "person", F.concat(F.regexp_extract(entity, rf"^(?:{_TITLES})\.? ", 0), surrogate)).otherwise(surrogate)
+        .when(kind == "person", F.concat(F.regexp_extract(entity, rf"^(?:{_TITLES})\.? ", 0), surrogate))
+        .when((kind == "secret") & entity.rlike(HEXADECIMAL), hexadecimal).otherwise(surrogate)
     )
 
 

@@ -109,6 +109,16 @@ def test_surrogates_keep_format_and_reference(spark):
     assert two and two[1] == one[9] and two[3].replace("-", "") == two[4]
 
 
+def test_hexadecimal_secrets_are_replaced_in_either_case(spark):
+    # A token made up for the test.
+    token = "0a1b2c3d4e5f60718293a4b5c6d7e8f9"
+    rows = [(1, f"{token} {token.upper()} {token[:16].upper()}{token[16:]}", "")]
+    found = replace_personal_data(spark.createDataFrame(rows, ROWS), "key").first()
+    lower, upper, mixed = found.text.split(" ")
+    assert found.n_entities == 3 and lower != token and len(lower) == 32
+    assert lower == lower.lower() == upper.lower() == mixed.lower() and upper == lower.upper()
+
+
 def test_surrogates_are_distinct_where_few_exist(spark):
     # Made-up telephone numbers of one format, each of which needs a number of its own.
     entities = spark.range(500).select(F.format_string("+1 20 %04d 00", "id").alias("entity"))
