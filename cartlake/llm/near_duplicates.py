@@ -6,11 +6,11 @@ similarity s agree in each symbol with probability s, so similar documents
 have signatures that differ in few places.
 
 The signature is split into chunks of four symbols. If two signatures differ in
-at most ``MAX_DISTANCE`` = 11 places, one of the six chunks holds at most one
-difference (six chunks with two each would make twelve). Each chunk therefore
+at most ``MAX_DISTANCE`` = 19 places, one of the ten chunks holds at most one
+difference (ten chunks with two each would make twenty). Each chunk therefore
 yields one key for every place that may differ, made of the other three
 symbols: signatures within the distance always share a key. Pairs of
-similarity 0.8 lie within it with probability 0.999, closer ones more surely.
+similarity 0.8 lie within it but for about one in 46,000, closer ones more surely.
 
 Pairs that share a key are compared inside tasks, in blocks of bounded size,
 and confirmed on the full shingle sets; only a spanning set of confirmed links
@@ -30,9 +30,9 @@ from cartlake.llm.streams import shuffle_partitions, stored, whole_groups
 from cartlake.llm.words import WordHasher, mix, pieces
 from cartlake.plans.identity import connected_components
 
-SYMBOLS = 24
+SYMBOLS = 40
 CHUNK = 4
-MAX_DISTANCE = 11
+MAX_DISTANCE = 19
 #: Keys shared by more documents are compared in blocks of this many, each pair of blocks as a unit of its own.
 BLOCK_ROWS = 512
 

@@ -53,6 +53,14 @@ def test_groups_equal_comparing_every_pair(spark, varied_texts):
     assert {row.doc_id: row.n_shingles for row in found} == {i: len(_sets(t, 4)) for i, t, _ in varied_texts}
 
 
+def test_a_pair_at_the_threshold_with_unlike_signatures_is_linked(spark):
+    # Of 100 shingles the texts share 80, yet half of their first 24 minimum hashes differ.
+    words = [f"73w{k}" for k in range(103)]
+    rows = [(1, " ".join(words[:83]), ""), (2, " ".join(words), "")]
+    found = near_duplicate_groups(spark.createDataFrame(rows, DOCUMENTS), width=4).collect()
+    assert sorted((row.doc_id, row.component_id) for row in found) == [(1, 1), (2, 1)]
+
+
 def test_groups_of_missing_and_repeated_ids(spark):
     text = "these are the words of one text that others repeat"
     rows = [(None, text, ""), (5, text, ""), (5, text, ""), (3, text, ""), (5, "quite other words stand here in this row", ""),
