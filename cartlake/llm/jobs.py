@@ -15,6 +15,7 @@ from cartlake.llm.near_duplicates import near_duplicate_groups
 from cartlake.llm.piece_codec import PieceTable, decode_pieces, encode_pieces
 from cartlake.llm.quality import score_quality, train_quality
 from cartlake.llm.surrogates import replace_personal_data
+from cartlake.llm.token_counts import token_counts
 from cartlake.llm.token_files import token_shard_index, write_token_shards
 from cartlake.llm.toxicity import score_toxicity, train_toxicity
 from cartlake.llm.training import in_fold
@@ -83,3 +84,10 @@ def licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence statements in all documents."""
     documents = _table(spark, data_dir, "documents")
     return licence_statements(documents, train_licences(documents))
+
+
+def document_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 2,048 tokens."""
+    tokenizer_path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    counts = token_counts(_table(spark, data_dir, "documents"), tokenizer_path)
+    return counts.withColumn("over_limit", F.col("n_tokens") > 2048)
