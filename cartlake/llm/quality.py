@@ -5,6 +5,9 @@ learnt vector, and learnt filters slide over the bytes of a chunk; each filter's
 strongest answer in a chunk is kept. Their means and maxima over all chunks
 enter one logistic unit. Network and training are plain numpy: training runs on
 a bounded sample on Spark's driver, scoring in the tasks.
+
+Learnt values are rounded so coarsely that every sum over a text is exact. So
+equal texts get equal scores, whichever texts stand beside them.
 """
 
 from __future__ import annotations
@@ -25,8 +28,13 @@ CHUNK = 256
 WIDTH = 6
 #: Chunks overlap by this many bytes, so that every run of ``WIDTH`` bytes lies whole in some chunk.
 OVERLAP = 16
+#: In each of its passes, training learns from this many chunks of a text, drawn anew; scores use all chunks.
+TRAIN_CHUNKS = 10
 _VECTOR, _FILTERS = 6, 24
-_TRAIN_CHUNKS, _BATCH, _EPOCHS, _RATE = 10, 48, 8, 0.01
+_BATCH, _EPOCHS, _RATE = 48, 8, 0.01
+#: Vectors and filters are whole multiples of one part in ``_GRAIN``, up to ``_LARGEST``: a filter's
+#: answer is then a multiple of one part in its square that fits the 24 bits of a float's fraction.
+_GRAIN, _LARGEST = 64, 10
 
 
 def _chunks(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -65,9 +73,16 @@ class ByteNetwork:
         """Probability of label 1 for each text, from all its chunks."""
         chunks, firsts = _chunks(texts)
         strongest = np.concatenate([np.maximum(self._answers(chunks[k: k + 128])[0], 0) for k in range(0, len(chunks), 128)])
+        strongest = strongest.astype(np.float64)
         means = np.add.reduceat(strongest, firsts[:-1]) / np.diff(firsts)[:, None]
         pooled = np.hstack([means, np.maximum.reduceat(strongest, firsts[:-1])])
-        return _chance(pooled @ self.last[:-1] + self.last[-1] + self.prior_shift)
+        # Summed row by row: a matrix product may round rows differently by their place.
+        return _chance((pooled * self.last[:-1]).sum(axis=1) + self.last[-1] + self.prior_shift)
+
+    def rounded(self) -> ByteNetwork:
+        """The same network with values so coarse that answers and their sums are exact."""
+        vectors, filters = (np.clip(np.round(values * _GRAIN) / _GRAIN, -_LARGEST, _LARGEST) for values in (self.vectors, self.filters))
+        return ByteNetwork(vectors, filters, np.round(self.offsets * _GRAIN**2) / np.float32(_GRAIN**2), self.last, self.prior_shift)
 
 
 def _chance(value: np.ndarray) -> np.ndarray:
@@ -100,7 +115,7 @@ def fit_quality(sample: list[tuple[str, int]], share: float | None = None, seed:
     step, total = 0, _EPOCHS * -(-len(sample) // _BATCH)
     for _ in range(_EPOCHS):
         for batch in np.array_split(random.permutation(len(sample)), -(-len(sample) // _BATCH)):
-            rows = [random.permutation(np.arange(firsts[i], firsts[i + 1]))[:_TRAIN_CHUNKS] for i in batch]
+            rows = [random.permutation(np.arange(firsts[i], firsts[i + 1]))[:TRAIN_CHUNKS] for i in batch]
             slopes = _slopes(network, chunks[np.concatenate(rows)], np.array([len(r) for r in rows]), labels[batch])
             step += 1
             rate = _RATE * (1 - step / (total + 1))
@@ -108,7 +123,7 @@ def fit_quality(sample: list[tuple[str, int]], share: float | None = None, seed:
                 mean += 0.1 * (slope - mean)
                 square += 0.01 * (slope * slope - square)
                 value -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
-    return network
+    return network.rounded()
 
 
 def _slopes(network: ByteNetwork, chunks: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
