@@ -32,6 +32,7 @@ PIECE = 6
 MARGINS = np.arange(1, 9)
 CACHED_WORDS = 700_000
 _REPEATS = 4
+_SHORTEST_SAMPLE = 8  # training passes over shorter ones
 _LEVEL = 19  # the quicker levels miss short matches with a dictionary
 
 
@@ -39,19 +40,25 @@ def _words(text: str | None) -> list[str]:
     return text.lower().split() if text else []
 
 
-def _pieces(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The text's distinct words as bytes, spaces between, and every run of ``PIECE`` bytes within a word and its spaces."""
+def _pieces(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text's distinct words as bytes, spaces between; the piece that starts at each byte, and its length.
+
+    Pieces are runs of ``PIECE`` bytes within a word and its spaces, and shorter
+    words whole with both spaces. Where none starts, the piece is 0.
+    """
     joined = " " + " ".join(dict.fromkeys(_words(text))) + " "
     data = np.frombuffer(joined.encode("utf-8", "replace"), dtype=np.uint8)
-    count = max(0, len(data) - PIECE + 1)
-    runs = np.zeros(count, dtype=np.uint64)
-    across = np.zeros(count, dtype=bool)
-    for k in range(PIECE if count else 0):
-        runs = (runs << np.uint64(8)) | data[k: k + count]
-        if 0 < k < PIECE - 1:
-            across |= data[k: k + count] == 0x20
-    runs[across] = 0
-    return data, runs
+    padded = np.append(data, np.zeros(PIECE, dtype=np.uint8))
+    runs, sizes = np.zeros(len(data), dtype=np.uint64), np.zeros(len(data), dtype=np.int64)
+    ended = np.zeros(len(data), dtype=bool)
+    for k in range(PIECE):
+        value = padded[k: k + len(data)]
+        runs = np.where(ended, runs, (runs << np.uint64(8)) | value)
+        sizes += ~ended
+        if k:
+            ended |= value == 0x20
+    runs[((sizes < PIECE) & (data != 0x20)) | (np.arange(len(data)) + sizes > len(data))] = 0
+    return data, runs, sizes
 
 
 def _document_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -69,16 +76,16 @@ def _marked_parts(toxic: list[str], ordinary: list[str]) -> list[bytes]:
     marked = runs[often & (runs > 0)]
     parts = []
     for text in toxic:
-        data, own = _pieces(text)
+        data, own, sizes = _pieces(text)
         hits = np.flatnonzero(np.isin(own, marked))
         covered = np.zeros(len(data) + 2, dtype=np.int64)
         np.add.at(covered, hits + 1, 1)
-        np.add.at(covered, hits + 1 + PIECE, -1)
+        np.add.at(covered, hits + 1 + sizes[hits], -1)
         edges = np.flatnonzero(np.diff(np.cumsum(covered) > 0))
         whole = data.tobytes()
         part = b"".join(whole[a:b] for a, b in zip(edges[::2], edges[1::2], strict=False))
         if part:
-            parts.append(part)
+            parts.append(part * -(-_SHORTEST_SAMPLE // len(part)))
     return parts
 
 
@@ -119,7 +126,7 @@ class ToxicityScorer:
         for row, text in enumerate(texts):
             words = set(_words(text))
             for word in words.difference(self._margins):
-                self._margins[word] = self._margin(word) if len(word) > 3 else 0
+                self._margins[word] = self._margin(word)
             reached = np.bincount([self._margins[word] for word in words], minlength=len(MARGINS) + 1)
             found[row, :-1] = np.log1p(reached[::-1].cumsum()[::-1][1:])
             found[row, -1] = np.log1p(len(words))
@@ -160,7 +167,7 @@ def fit_toxicity(
 
 def _dictionary(size: int, samples: list[bytes]) -> bytes:
     """A trained dictionary; few samples are repeated, as training refuses less than it needs."""
-    samples = [s for s in samples if len(s) >= 8] or [b"        "]
+    samples = [s for s in samples if len(s) >= _SHORTEST_SAMPLE] or [b"        "]
     repeats = 1 + max(64, 12 * size // 8) // max(1, sum(map(len, samples)))
     return zstandard.train_dictionary(size, samples * max(repeats, 1 + 16 // len(samples)), k=16, d=6).as_bytes()
 
