@@ -85,3 +85,9 @@ def parse_timestamp(c: str | Column, round_to_ms: bool = True) -> Column:
         F.when(text == F.lit(""), F.lit(BLANK_TIMESTAMP).cast("timestamp_ntz"))
         .when(text.rlike(TIMESTAMP_PATTERN), parsed.cast("timestamp_ntz"))
     )
+
+
+def parse_optional_timestamp(c: str | Column) -> Column:
+    """As ``parse_timestamp``, but blank text is no time: NULL instead of 1900-01-01."""
+    blank = F.trim(F.replace(_col(c), F.lit(" UTC"), F.lit(""))) == F.lit("")
+    return F.when(~blank, parse_timestamp(c))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlake.config import configure
 from cartlake.jobs.common import open_warehouse
-from cartlake.plans import effect_reports, history, identity, models, reports
+from cartlake.plans import coupons, customers, effect_reports, history, identity, models, promotions, reports
 from cartlake.plans.silver import PUBLIC_COLUMNS, public
+from cartlake.sources import landing
 
 
 def daily_channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,6 +144,33 @@ def effect_latency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return effect_reports.effect_latency_profile(wh.effects_raw, wh.sessions)
 
 
+def promotion_rule_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per promotion rule: sessions reached and closed, discount granted, net revenue."""
+    wh = open_warehouse(spark, data_dir)
+    return promotions.promotion_rule_performance(wh.effects_raw, wh.swd)
+
+
+def promotion_rule_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promotion rules applied in the same sessions more, or less, often than chance."""
+    return promotions.promotion_rule_affinity(open_warehouse(spark, data_dir).effects_raw)
+
+
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers scored by how recently, how often and for how much they bought."""
+    return customers.customer_rfm_scores(open_warehouse(spark, data_dir).swd)
+
+
+def shared_profile_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiles in use at two stores at the same time."""
+    return customers.shared_profile_alerts(open_warehouse(spark, data_dir).sessions)
+
+
+def coupon_redemption_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days between a profile's first and later uses, per coupon code."""
+    configure(spark)
+    return coupons.coupon_redemption_lag(landing.coupon_landing(spark, data_dir))
+
+
 def session_state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """First landed state against final state, with restated sessions."""
     return history.session_state_transitions(open_warehouse(spark, data_dir).sessions_raw)

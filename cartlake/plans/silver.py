@@ -38,7 +38,7 @@ def latest_session_records(session_landing: DataFrame) -> DataFrame:
 
 
 def type_sessions(latest_records: DataFrame) -> DataFrame:
-    """Typed silver columns of latest session records; keeps ``session_key``, the raw profile and close time."""
+    """Typed silver columns of session records; keeps ``session_key``, the raw profile and both raw end times."""
     return latest_records.select(
         "session_key",
         F.col("session_id"),
@@ -51,6 +51,7 @@ def type_sessions(latest_records: DataFrame) -> DataFrame:
         F.col("_load_ts").alias("_src_load_ts"),
         F.col("customer_profile_fk"),
         F.col("closedAt"),
+        F.col("cancelledAt"),
     )
 
 
@@ -69,12 +70,15 @@ def _kept_effects(effect_landing: DataFrame, per: str) -> DataFrame:
     )
 
 
+def discount_of(effect_type: str, value: str) -> F.Column:
+    """Discount of one effect record; 0.00 for other types and unusable values."""
+    return F.when(is_discount_type(effect_type), F.coalesce(parse_amount(value), zero_money())).otherwise(zero_money())
+
+
 def summarize_kept_effects(kept: DataFrame) -> DataFrame:
     """Roll kept effect records up to one row per session (orphans included)."""
     trimmed_type = F.trim("effect_type")
-    discount = F.when(
-        is_discount_type("effect_type"), F.coalesce(parse_amount("value"), zero_money())
-    ).otherwise(zero_money())
+    discount = discount_of("effect_type", "value")
     return kept.groupBy("session_key").agg(
         F.max("_fk_spelling").alias("session_id"),
         F.sum(discount).cast("decimal(18,2)").alias("discount_amount_usd"),

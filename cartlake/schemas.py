@@ -38,6 +38,7 @@ FILE_NAME_WIDTH = 260
 
 SESSION_COLUMNS = list(SESSION_FILE_WIDTHS)
 EFFECT_COLUMNS = list(EFFECT_FILE_WIDTHS)
+COUPON_COLUMNS = ["redemption_id", "coupon_code", "customer_profile_fk", "session_fk", "redeemed_ts"]
 LINEAGE_COLUMNS = ["_file_name", "_load_ts"]
 
 FILE_KINDS = {

@@ -1,8 +1,8 @@
 """Reading the warehouse's input tables.
 
 A data folder holds one Parquet table per name (``<dir>/<name>.parquet``): the
-landed history ``session_landing`` and ``effect_landing`` (bronze) and the
-inbox ``extract_files`` of CSV deliveries not yet landed.
+landed history ``session_landing``, ``effect_landing`` and ``coupon_landing``
+(bronze) and the inbox ``extract_files`` of CSV deliveries not yet landed.
 """
 
 from __future__ import annotations
@@ -11,10 +11,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.schemas import EFFECT_COLUMNS, LINEAGE_COLUMNS, SESSION_COLUMNS
+from cartlake.schemas import COUPON_COLUMNS, EFFECT_COLUMNS, LINEAGE_COLUMNS, SESSION_COLUMNS
 
 SESSION_LANDING = "session_landing"
 EFFECT_LANDING = "effect_landing"
+COUPON_LANDING = "coupon_landing"
 EXTRACT_FILES = "extract_files"
 
 
@@ -36,6 +37,11 @@ def effect_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, EFFECT_LANDING).select(*EFFECT_COLUMNS, *LINEAGE_COLUMNS)
 
 
+def coupon_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed coupon redemptions: five raw text columns plus ``_file_name`` and ``_load_ts``."""
+    return read_table(spark, data_dir, COUPON_LANDING).select(*COUPON_COLUMNS, *LINEAGE_COLUMNS)
+
+
 def extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inbox deliveries: ``file_name, file_kind, delivered_at, content``."""
     return read_table(spark, data_dir, EXTRACT_FILES).select(

@@ -170,6 +170,12 @@ def superseded_runs(spark: SparkSession, root: str) -> list[str]:
     return [os.path.join(root, RUNS, run.run_id) for run in runs[:_first_current(runs)]]
 
 
+def remove_run(spark: SparkSession, root: str, run_id: str) -> None:
+    """Delete the tables of a run that the caller published itself and has since replaced."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(root, RUNS, run_id))
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def _first_current(runs: list[Row]) -> int:
     return max((k for k, run in enumerate(runs) if not run.extends), default=0)
 
