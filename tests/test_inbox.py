@@ -178,3 +178,11 @@ def test_unknown_kind_is_quarantined(spark):
     report = [(r.rule, r.violations) for r in inbox.rejections(inbox.parse_files(odd)).collect()]
     assert report == [("file_kind", 2)]
     assert inbox.session_rows(odd).count() == 0 and inbox.effect_rows(odd).count() == 0
+
+
+def test_files_are_split_once_and_after_they_are_spread(spark, files):
+    plan = inbox.session_rows(files)._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("RepartitionByExpression")
+    assert "regexp_extract_all" not in below
+    # One call finds the records of a file, and one inside it the fields of each.
+    assert above.count("regexp_extract_all") == 2

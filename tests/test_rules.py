@@ -146,6 +146,31 @@ def test_checks_on_fixture(spark, fixture_tables):
     assert (star.fact_rows, star.missing_date_keys, star.null_store_keys, star.unknown_store_keys) == (7, 0, 1, 0)
 
 
+def test_bronze_profiles_on_fixture(fixture_tables):
+    sessions_raw, effects_raw, _, _ = fixture_tables
+    assert tuple(bronze_checks.session_profile(sessions_raw).first()) == (10, 6, 1, Decimal("413.01"))
+    assert {row.state: row.cnt for row in bronze_checks.state_mix(sessions_raw).collect()} == {
+        " closed": 1, "closed": 6, "open": 1, "cancelled": 1, None: 1}
+    assert tuple(bronze_checks.created_range(sessions_raw).first()) == (
+        dt.datetime(2025, 1, 1), dt.datetime(2025, 3, 31, 23, 59, 59, 999600))
+    assert tuple(bronze_checks.effect_coverage(effects_raw).first()) == (12, 8)
+    assert [tuple(row) for row in bronze_checks.top_effect_types(effects_raw, 4).collect()] == [
+        ("setDiscountPerItem", 8), (" setDiscountPerItem", 1), ("ShowBanner", 1), ("couponUsed", 1)]
+    # 'free' and a missing value are no amounts; a leading space makes another type.
+    assert tuple(bronze_checks.value_quality(effects_raw).first()) == (8, 2)
+
+
+def test_silver_profiles_on_fixture(fixture_tables):
+    _, _, tables, _ = fixture_tables
+    sessions = tables["customer_sessions"]
+    assert {tuple(row) for row in silver_checks.state_channel_mix(sessions).collect()} == {
+        ("closed", "Online", 3), ("closed", "Offline", 4), ("cancelled", "Online", 1), (None, "Online", 1)}
+    # The last start is rounded into the next day.
+    assert tuple(silver_checks.totals(sessions).first()) == (dt.datetime(2025, 1, 1), dt.datetime(2025, 4, 1), 7, Decimal("373.01"))
+    assert tuple(silver_checks.null_profile(sessions).first()) == (1, 1, 2, 1)
+    assert [row.session_id for row in silver_checks.newest(sessions, 2).collect()] == ["s4", "s3"]
+
+
 def test_mismatch_check_finds_raised_net(fixture_tables):
     _, _, tables, _ = fixture_tables
     swd = tables["sessions_with_discounts"]
