@@ -44,9 +44,10 @@ def sessions_with_discounts_stream(spark: SparkSession, inbox_dir: str, state_ro
                                    effects_raw: DataFrame) -> DataFrame:
     """Keep sessions-with-discounts current as files arrive; returns the table after the last batch.
 
-    Each micro-batch adds the records of its valid files to those kept below
-    ``state_root`` (see ``incremental``). Files already recorded there are
-    skipped, so a batch replayed after a restart changes nothing.
+    Each micro-batch writes the records of its valid files and the new rows of all
+    sessions they touch below ``state_root`` (see ``incremental``), where the table
+    can be read after every batch. Files already recorded there are skipped, so a
+    batch replayed after a restart changes nothing.
     """
     incremental.ensure_base(spark, state_root, sessions_raw, effects_raw)
 

@@ -146,10 +146,12 @@ def test_a_load_writes_only_what_was_delivered(spark, tmp_path):
     files = _files(spark)
     sessions_raw, effects_raw = landing_frames(spark)
     root = str(tmp_path / "state")
-    incremental.maintain(spark, root, sessions_raw, effects_raw, files)
+    incremental.ensure_base(spark, root, sessions_raw, effects_raw)
+    incremental.apply_pending(spark, root, files)
     added = tables.read_published(spark, root)
     assert {r.session_key for r in added["session_records"].collect()} == {"s2", "n1"}
     assert {r.session_key for r in added["effect_records"].collect()} == {"s1", "n1"}
+    assert {r.session_key for r in added["sessions_with_discounts"].collect()} == {"s1", "s2", "n1"}
 
 
 def test_compacting_changes_no_result_and_frees_earlier_runs(spark, tmp_path):
@@ -160,7 +162,7 @@ def test_compacting_changes_no_result_and_frees_earlier_runs(spark, tmp_path):
     assert tables.superseded_runs(spark, root) == []
     before = [os.path.join(root, tables.RUNS, run.run_id) for run in tables.committed_runs(spark, root)]
     incremental.compact(spark, root)
-    assert tables.superseded_runs(spark, root) == before and len(before) == 2
+    assert tables.superseded_runs(spark, root) == before and len(before) == 3
     assert not incremental.apply_pending(spark, root, files)
     _assert_rebuilt(incremental.current(spark, root), _batch_expectation(spark, files))
 
@@ -209,6 +211,10 @@ def test_streams_match_batch_and_survive_restart(spark, tmp_path):
     state_root, checkpoint = str(tmp_path / "state"), str(tmp_path / "checkpoint")
     streams.sessions_with_discounts_stream(spark, inbox_dir + "/a/d0", state_root, checkpoint,
                                            sessions_raw, effects_raw)
+    # The stored table is up to date after the first batch, which wrote the two sessions it changed.
+    _assert_rebuilt(incremental.current(spark, state_root), _batch_expectation(spark, files.where("delivered_at = '2025-05-01'")))
+    written = tables.read_published(spark, state_root)["sessions_with_discounts"]
+    assert {row.session_id for row in written.collect()} == {"S2", "n1"}
     _write_inbox(spark, files.where("delivered_at = '2025-05-02'"), inbox_dir + "/b")
     for name in os.listdir(inbox_dir + "/b/d0"):
         if name.endswith(".parquet"):
