@@ -9,7 +9,7 @@ from cartlake.config import new_work_dir
 from cartlake.jobs.common import open_warehouse
 from cartlake.plans import silver
 from cartlake.sources import landing
-from cartlake.streaming import incremental
+from cartlake.streaming import feed, incremental
 
 FILE_KIND = {incremental.SESSIONS: "customer_sessions", incremental.EFFECTS: "effects"}
 
@@ -31,3 +31,12 @@ def incremental_effects_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Effects summary after merging every delivered effects file, in delivery order."""
     tables = _maintained(spark, data_dir, incremental.EFFECTS)
     return tables["effects_summary"].select(*silver.PUBLIC_COLUMNS["effects_summary"])
+
+
+def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions that all delivered files together added or changed, as written to the change feed."""
+    wh = open_warehouse(spark, data_dir)
+    root = new_work_dir(spark, "incremental")
+    incremental.ensure_base(spark, root, wh.sessions_raw, wh.effects_raw)
+    incremental.apply_pending(spark, root, landing.extract_files(spark, data_dir))
+    return feed.write_changes(spark, root, f"{root}/feed")

@@ -165,6 +165,28 @@ def shared_profile_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.shared_profile_alerts(open_warehouse(spark, data_dir).sessions)
 
 
+def promotion_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closing rate and revenue of each rule's sessions beside comparable ones without it."""
+    wh = open_warehouse(spark, data_dir)
+    return promotions.promotion_uplift(wh.effects_raw, wh.swd)
+
+
+def abandoned_basket_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Abandoned baskets by channel and days of the customer's next purchase."""
+    return customers.abandoned_basket_recovery(open_warehouse(spark, data_dir).sessions)
+
+
+def store_peak_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most sessions in progress at one moment, per store and day."""
+    return customers.store_peak_sessions(open_warehouse(spark, data_dir).sessions)
+
+
+def coupon_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to five coupon codes for each customer, by what others use together."""
+    configure(spark)
+    return coupons.coupon_recommendations(landing.coupon_landing(spark, data_dir))
+
+
 def coupon_redemption_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days between a profile's first and later uses, per coupon code."""
     configure(spark)

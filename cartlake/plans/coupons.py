@@ -7,7 +7,7 @@ which combines map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions.calendar import is_real_time
@@ -46,3 +46,27 @@ def coupon_redemption_lag(redemptions: DataFrame) -> DataFrame:
         F.try_divide(F.sum(lags), F.sum("later")).alias("avg_lag_days"),
         F.max(F.when(returned, F.col("last") - F.col("first"))).alias("max_lag_days"),
     )
+
+
+def coupon_recommendations(redemptions: DataFrame, most: int = 5) -> DataFrame:
+    """Up to ``most`` codes per profile that it lacks, by how many profiles have them together with one of its own.
+
+    Each code has a list of all others, the most common company first. Of its
+    k codes' lists a profile needs only the first k + ``most`` places: what
+    stands before a suggestion is either its own or a better suggestion.
+    """
+    owned = coupon_uses(redemptions).select("profile", "coupon_code").distinct()
+    profiles = owned.groupBy("profile").agg(F.collect_list("coupon_code").alias("codes"))
+    pairs = profiles.select(F.explode("codes").alias("code"), "codes").select(
+        "code", F.explode("codes").alias("other")).where("code <> other")
+    bonds = pairs.groupBy("code", "other").agg(F.count(F.lit(1)).alias("bond"))
+    company = bonds.groupBy("code").agg(F.sort_array(F.collect_list(F.struct((-F.col("bond")).alias("rank"), "other"))).alias("company"))
+    needed = profiles.select("profile", F.explode("codes").alias("code"), (F.size("codes") + most).alias("places"))
+    offered = needed.join(company, "code").select("profile", F.inline(F.slice("company", F.lit(1), F.col("places")))).select(
+        "profile", F.col("other").alias("coupon_code"), (-F.col("rank")).alias("score"))
+    # Codes a profile has come back without a score, so no join is needed to take them out.
+    best = offered.unionByName(owned.withColumn("score", F.lit(None).cast("bigint"))).groupBy("profile", "coupon_code").agg(
+        F.max("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("has"))
+    position = F.row_number().over(Window.partitionBy("profile").orderBy(F.desc("score"), "coupon_code"))
+    return best.where(~F.col("has")).select(
+        F.col("profile").alias("customer_profile_fk"), position.alias("position"), "coupon_code", "score").where(F.col("position") <= most)

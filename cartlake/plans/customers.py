@@ -1,8 +1,8 @@
-"""Customers: scores for campaigns, and profiles that seem to be shared."""
+"""Customers: scores for campaigns, shared profiles, abandoned baskets, and sessions in progress per store."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions.calendar import is_real_time
@@ -17,6 +17,11 @@ SCORES = 5
 CELL_HOURS = [8**k for k in range(6)]
 
 
+def session_end() -> F.Column:
+    """When a session was closed, or else cancelled; NULL without a readable time."""
+    return F.coalesce(parse_optional_timestamp("closedAt"), parse_optional_timestamp("cancelledAt"))
+
+
 def customer_rfm_scores(swd: DataFrame, as_of: str = "2025-04-26") -> DataFrame:
     """Per profile with closed sessions: days since the newest, their number and net revenue, each scored 1 to 5.
 
@@ -56,7 +61,7 @@ def shared_profile_alerts(sessions: DataFrame) -> DataFrame:
     spans = sessions.select(
         profile_of("customer_profile_fk").alias("profile"), "session_id", F.col("store_integration_id").alias("store"),
         store.alias("store_key"), F.col("created_at").alias("start"),
-        F.coalesce(parse_optional_timestamp("closedAt"), parse_optional_timestamp("cancelledAt")).alias("end"),
+        session_end().alias("end"),
     ).where(is_real_time("start") & F.col("profile").isNotNull() & F.col("store").isNotNull() & (F.col("end") > F.col("start")))
     micros = F.unix_micros(F.col("end").cast("timestamp")) - F.unix_micros(F.col("start").cast("timestamp"))
     width = F.lit(CELL_HOURS[-1])
@@ -82,3 +87,52 @@ def shared_profile_alerts(sessions: DataFrame) -> DataFrame:
         by_id("session_id", True).alias("session_a"), by_id("session_id", False).alias("session_b"),
         by_id("store", True).alias("store_a"), by_id("store", False).alias("store_b"),
         F.col("other_start").alias("overlap_from"), F.least("end", "other_end").alias("overlap_to"))
+
+
+def abandoned_basket_recovery(sessions: DataFrame) -> DataFrame:
+    """Baskets that weren't bought, by channel, and by channel and days of the customer's next purchase.
+
+    The next purchase is looked for among the later sessions of the same day,
+    then among the first purchases of later days. So no task holds more than a
+    profile's day, or a row for each of its days, however busy it is.
+    """
+    purchase = F.when(F.coalesce(is_closed("state"), F.lit(False)), F.struct("created_at", "session_id", F.col("channel").alias("bought_channel")))
+    rows = sessions.where(is_real_time("created_at")).select(
+        profile_of("customer_profile_fk").alias("profile"), F.to_date("created_at").alias("day"),
+        F.unix_micros(F.col("created_at").cast("timestamp")).alias("at"), "channel", "total_usd", purchase.alias("purchase"),
+    ).where("profile is not null")
+    # Times descend, so that what came before in the window is later in time.
+    later = Window.partitionBy("profile", "day").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
+    baskets = rows.withColumn("same_day", F.min("purchase").over(later)).where("purchase is null")
+    later_days = Window.partitionBy("profile").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy("profile", "day").agg(F.min("purchase").alias("first")).select(
+        "profile", "day", F.min("first").over(later_days).alias("other_day"))
+    bought = F.coalesce("same_day", "other_day")
+    return baskets.join(days, ["profile", "day"]).groupBy(
+        "channel", bought["bought_channel"].alias("bought_channel"), F.datediff(F.to_date(bought["created_at"]), "day").alias("days"),
+    ).agg(F.count(F.lit(1)).alias("baskets"), F.sum("total_usd").cast("decimal(28,2)").alias("basket_usd"))
+
+
+def store_peak_sessions(sessions: DataFrame) -> DataFrame:
+    """Per store and day, the most sessions in progress when one starts, and when that was first.
+
+    Starts count up and ends count down. What a day begins with follows from
+    the totals of earlier days, so a store's days are counted side by side.
+    """
+    spans = sessions.where((F.col("channel") == "Offline") & F.col("store_integration_id").isNotNull()).select(
+        match_key("store_integration_id").alias("store"), "store_integration_id", F.col("created_at").alias("start"), session_end().alias("end"),
+    ).where(is_real_time("start") & (F.col("end") > F.col("start")))
+    starts = spans.select("store", "store_integration_id", F.col("start").alias("at"), F.lit(1).alias("change"))
+    ends = spans.select("store", "store_integration_id", F.col("end").alias("at"), F.lit(-1).alias("change"))
+    moments = starts.unionByName(ends).groupBy("store", F.to_date("at").alias("day"), "at").agg(
+        F.sum("change").alias("change"), F.max(F.col("change") > 0).alias("starts"), F.max("store_integration_id").alias("spelling"))
+    in_store = Window.partitionBy("store")
+    before = in_store.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = moments.groupBy("store", "day").agg(F.sum("change").alias("change"), F.max("spelling").alias("spelling")).select(
+        "store", "day", F.coalesce(F.sum("change").over(before), F.lit(0)).alias("open"),
+        F.max("spelling").over(in_store).alias("store_integration_id"))
+    counted = moments.withColumn("running", F.sum("change").over(Window.partitionBy("store", "day").orderBy("at"))).where("starts")
+    peak = F.max(F.struct("running", (-F.unix_micros(F.col("at").cast("timestamp"))).alias("earlier"), "at"))
+    return counted.groupBy("store", "day").agg(peak.alias("peak")).join(days, ["store", "day"]).select(
+        "store_integration_id", F.col("day").alias("session_date"), (F.col("open") + F.col("peak.running")).alias("peak_sessions"),
+        F.col("peak.at").alias("peak_at"))

@@ -13,6 +13,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.functions.calendar import is_real_time
 from cartlake.functions.text import blank_to_null, match_key
 from cartlake.operators.latest import keep_latest
 from cartlake.operators.rules import is_closed
@@ -74,3 +75,37 @@ def promotion_rule_affinity(effects: DataFrame, min_share: float = 0.001) -> Dat
     return together.select(
         F.col("a.shown").alias("rule_a"), F.col("b.shown").alias("rule_b"), "sessions",
         (F.col("sessions") * all_sessions / (F.col("a.reached") * F.col("b.reached"))).cast("double").alias("lift"))
+
+
+def promotion_uplift(effects: DataFrame, swd: DataFrame) -> DataFrame:
+    """Closing rate and revenue of each rule's sessions beside those of comparable sessions without it.
+
+    Comparable are sessions of one channel, month and number of items. A group
+    counts for a rule only if it has sessions of both kinds; what the others do
+    is weighted by the group's sessions with the rule. The others' figures are
+    the whole group's less those with the rule.
+    """
+    group = ["channel", "month", "number_of_cart_items"]
+    closed, revenue = is_closed("state").cast("int"), F.coalesce("net_revenue", F.lit(0))
+    sums = [F.count(F.lit(1)).alias("n"), F.sum("closed").alias("closed"), F.sum("revenue").alias("revenue")]
+    sessions = swd.where(is_real_time("created_at")).select(
+        "session_key", "channel", F.date_trunc("month", "created_at").alias("month"), "number_of_cart_items",
+        F.coalesce(closed, F.lit(0)).alias("closed"), revenue.alias("revenue"))
+    rules = rules_in_sessions(effects).where("rule_key is not null")
+    names = rules.groupBy("rule_key").agg(F.max("rule_name").alias("rule_name"))
+    with_rule = rules.select("rule_key", "session_key").join(sessions, "session_key").groupBy("rule_key", *group).agg(*sums)
+    everyone = sessions.groupBy(*group).agg(*sums).select(*[F.col(c).alias(f"all_{c}") for c in [*group, "n", "closed", "revenue"]])
+    same = F.lit(True)
+    for column in group:
+        same = same & F.col(column).eqNullSafe(F.col(f"all_{column}"))
+    others = F.col("all_n") - F.col("n")
+
+    def expected(measure: str) -> F.Column:
+        return F.sum(F.col("n") * (F.col(f"all_{measure}") - F.col(measure)).cast("double") / others) / F.sum("n")
+
+    compared = with_rule.join(everyone, same).where(others > 0).groupBy("rule_key").agg(
+        F.sum("n").alias("sessions"),
+        (F.sum("closed") / F.sum("n")).alias("closed_rate"), expected("closed").alias("expected_closed_rate"),
+        (F.sum("revenue").cast("double") / F.sum("n")).alias("avg_revenue"), expected("revenue").alias("expected_revenue"))
+    return compared.join(names, "rule_key").select(
+        "rule_name", "sessions", "closed_rate", "expected_closed_rate", "avg_revenue", "expected_revenue")

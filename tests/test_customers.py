@@ -9,10 +9,12 @@ from decimal import Decimal
 from itertools import combinations
 
 from cartlake.operators.ranking import share_of, share_starts
-from cartlake.plans.coupons import coupon_redemption_lag
-from cartlake.plans.customers import customer_rfm_scores, shared_profile_alerts
-from cartlake.plans.promotions import promotion_rule_affinity, promotion_rule_performance
+from cartlake.plans.coupons import coupon_recommendations, coupon_redemption_lag
+from cartlake.plans.customers import abandoned_basket_recovery, customer_rfm_scores, shared_profile_alerts, store_peak_sessions
+from cartlake.plans.erasure import erase_inactive
+from cartlake.plans.promotions import promotion_rule_affinity, promotion_rule_performance, promotion_uplift
 from cartlake.schemas import EFFECT_LANDING_SCHEMA
+from cartlake.sources.tables import read_published
 from tests.fixtures import LOAD_TS
 
 SWD = "session_key string, created_at timestamp_ntz, state string, net_revenue decimal(19,2), customer_profile_fk string"
@@ -79,7 +81,7 @@ def test_overlaps_equal_a_comparison_of_all_pairs(spark):
     assert len(found) == len(set(found)) and set(found) == expected
 
 
-def _redemption(number: str, code: str | None, profile: str | None, used: str | None, hour: int = 0) -> tuple:
+def _redemption(number: str, code: str | None, profile: str | None, used: str | None = None, hour: int = 0) -> tuple:
     return (number, code, profile, "s", used, "coupons.csv", LOAD_TS + dt.timedelta(hours=hour))
 
 
@@ -136,3 +138,103 @@ def test_rules_applied_together(spark):
         frozenset(rule.lower() for rule in pair): (n, n * 300 / (reached[pair[0]] * reached[pair[1]])) for pair, n in together.items()}
     assert all(a < b for a, b in ((row.rule_a, row.rule_b) for row in promotion_rule_affinity(
         spark.createDataFrame(effects, EFFECT_LANDING_SCHEMA)).collect()))
+
+
+def test_uplift_compares_like_with_like(spark):
+    draw = random.Random(7)
+    swd = SWD + ", channel string, number_of_cart_items int"
+    rows = [(f"s{k}", START + dt.timedelta(days=draw.randrange(60)), draw.choice(["closed", "open", None]),
+             draw.choice([None, Decimal(draw.randrange(100))]), None, draw.choice(["Online", "Offline"]), draw.choice([None, 1])) for k in range(200)]
+    rows.append(("s900", None, "closed", Decimal(1), None, "Online", 1))
+    applied = {(rule, f"s{draw.randrange(200)}") for rule in ("x", "Y") for _ in range(70)} | {("alone", "s900"), ("gone", "s901")}
+    effects = [_effect(k, session, rule) for k, (rule, session) in enumerate(sorted(applied) * 2)]
+    found = {row.rule_name: tuple(row)[1:] for row in promotion_uplift(
+        spark.createDataFrame(effects, EFFECT_LANDING_SCHEMA), spark.createDataFrame(rows, swd)).collect()}
+    groups = defaultdict(list)
+    for key, created, state, net, _, channel, items in rows[:-1]:
+        groups[channel, created.month, items].append((key, state == "closed", float(net or 0)))
+    for rule in ("x", "Y"):
+        ours, others = [], []
+        for sessions in groups.values():
+            having = [row for row in sessions if (rule, row[0]) in applied]
+            lacking = [row for row in sessions if (rule, row[0]) not in applied]
+            if having and lacking:
+                ours += having
+                others += [tuple(sum(row[k] for row in lacking) / len(lacking) for k in (1, 2))] * len(having)
+        n = len(ours)
+        expected = (n, sum(row[1] for row in ours) / n, sum(row[0] for row in others) / n,
+                    sum(row[2] for row in ours) / n, sum(row[1] for row in others) / n)
+        assert all(abs(a - b) < 1e-9 for a, b in zip(found[rule], expected, strict=True))
+    assert set(found) == {"x", "Y"}
+
+
+SILVER = SESSIONS + ", state string, channel string, total_usd decimal(18,2)"
+
+
+def test_baskets_find_the_next_purchase(spark):
+    draw = random.Random(8)
+    rows = [(f"s{k}", draw.choice(["p1", " P1", "p2", None, ""]), None, START + dt.timedelta(hours=draw.randrange(0, 400, 4)), None, None,
+             draw.choice(["closed", "open", None, "cancelled", "open"]), draw.choice(["Online", "Offline"]), draw.choice([None, Decimal(5)])) for k in range(250)]
+    rows += [("t1", "p1", None, None, None, None, "open", "Online", None), ("t2", "p3", None, START, None, None, "open", "Online", None)]
+    expected, dollars = Counter(), Counter()
+    for _, profile, _, created, _, _, state, channel, usd in rows:
+        if profile and profile.strip() and created and state != "closed":
+            bought = min(((row[3], row[0], row[7]) for row in rows if row[1] and row[1].strip().lower() == profile.strip().lower()
+                          and row[6] == "closed" and row[3] > created), default=None)
+            key = (channel, bought and bought[2], bought and (bought[0].date() - created.date()).days)
+            expected[key] += 1
+            dollars[key] += usd or 0
+    found = abandoned_basket_recovery(spark.createDataFrame(rows, SILVER)).collect()
+    assert {tuple(row)[:3]: row.baskets for row in found} == expected
+    assert {tuple(row)[:3]: row.basket_usd or 0 for row in found} == dollars
+
+
+def test_peaks_equal_a_count_at_every_start(spark):
+    draw = random.Random(9)
+    rows = []
+    for k in range(200):
+        start = START + dt.timedelta(minutes=draw.randrange(0, 5000, 20))
+        end = start + dt.timedelta(minutes=draw.choice([-20, 0, 20, 40, 300, 4000]))
+        rows.append((f"s{k}", None, draw.choice(["ST1", "st1 ", "ST2", None]), start, str(end), None, "open", draw.choice(["Offline"] * 4 + ["Online"]), None))
+    rows.append(("t1", None, "ST1", START, " ", None, "open", "Offline", None))
+    spans = [(row[2].strip().lower(), row[3], dt.datetime.fromisoformat(row[4])) for row in rows[:-1] if row[2] and row[7] == "Offline"]
+    spans = [span for span in spans if span[2] > span[1]]
+    peaks: dict = {}
+    for store, at, _ in sorted(spans, key=lambda span: span[1]):
+        running = sum(other == store and start <= at < end for other, start, end in spans)
+        if running > peaks.get((store, at.date()), (0,))[0]:
+            peaks[store, at.date()] = (running, at)
+    found = store_peak_sessions(spark.createDataFrame(rows, SILVER)).collect()
+    assert {(row.store_integration_id.strip().lower(), row.session_date): (row.peak_sessions, row.peak_at) for row in found} == peaks
+    assert len(found) == len(peaks) and {row.store_integration_id for row in found} == {"st1 ", "ST2"}
+
+
+def test_suggestions_equal_brute_force(spark):
+    draw = random.Random(10)
+    codes = [f"C{k:02d}" for k in range(15)]
+    has = {f"p{k}": set(draw.choices(codes, weights=range(1, 16), k=draw.choice([1, 1, 2, 3, 9]))) for k in range(80)}
+    has["till"] = set(codes[:-1])
+    rows = [_redemption(f"{profile}-{code}-{n}", code.lower() if n else f" {code}", profile.upper() if n else profile, "not a date")
+            for profile, own in has.items() for code in own for n in range(2)]
+    bonds = Counter(pair for own in has.values() for a, b in combinations(sorted(own), 2) for pair in ((a, b), (b, a)))
+    expected = set()
+    for profile, own in has.items():
+        scores = sorted((-max(bonds[a, code] for a in own), code) for code in codes if code not in own)
+        expected |= {(profile, k, code, -score) for k, (score, code) in enumerate(scores[:5], 1) if score < 0}
+    assert {tuple(row) for row in coupon_recommendations(spark.createDataFrame(rows, COUPONS)).collect()} == expected
+
+
+def test_erasure_forgets_only_inactive_profiles(spark, tmp_path):
+    rows = [_redemption("r1", "A", "old"), _redemption("r2", "A", " OLD "), _redemption("r2", "A", " OLD "), _redemption("r3", "A", "seen", hour=-5),
+            _redemption("r4", "A", None), _redemption("r5", "A", " ")]
+    effects = [("e1", "s1", "SEEN", None, None, None, None, "effects.csv", LOAD_TS + dt.timedelta(days=9)),
+               ("e2", "s1", "old", None, None, None, None, "effects.csv", LOAD_TS)]
+    tables = {"coupons": spark.createDataFrame(rows, COUPONS), "effects": spark.createDataFrame(effects, EFFECT_LANDING_SCHEMA)}
+    since, root = str(LOAD_TS + dt.timedelta(days=1)), str(tmp_path)
+    assert sorted(map(tuple, erase_inactive(tables, root, since).collect())) == [
+        ("coupons", "coupons.csv", 3, 1), ("effects", "effects.csv", 1, 1)]
+    cleaned = {name: df for name, df in read_published(spark, root).items() if name in tables}
+    assert sorted((row.redemption_id, row.customer_profile_fk or "") for row in cleaned["coupons"].collect()) == [
+        ("r1", ""), ("r2", ""), ("r2", ""), ("r3", "seen"), ("r4", ""), ("r5", " ")]
+    assert cleaned["coupons"].columns == tables["coupons"].columns
+    assert erase_inactive(cleaned, root, since).count() == 0

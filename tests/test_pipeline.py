@@ -14,7 +14,7 @@ from cartlake.operators.quality import ContractViolation
 from cartlake.plans import gold, pipeline, reports, silver
 from cartlake.schemas import EFFECT_COLUMNS, EFFECT_LANDING_SCHEMA, SESSION_COLUMNS, SESSION_LANDING_SCHEMA
 from cartlake.sources import inbox, tables
-from cartlake.streaming import incremental, streams
+from cartlake.streaming import feed, incremental, streams
 from tests.fixtures import LOAD_TS, effect_rows, landing_frames, session_rows
 
 INBOX_SCHEMA = "file_name string, file_kind string, delivered_at timestamp_ntz, content string"
@@ -154,6 +154,24 @@ def test_a_load_writes_only_what_was_delivered(spark, tmp_path):
     assert {r.session_key for r in added["sessions_with_discounts"].collect()} == {"s1", "s2", "n1"}
 
 
+def test_feed_turns_the_old_table_into_the_new(spark, tmp_path):
+    files = _files(spark)
+    sessions_raw, effects_raw = landing_frames(spark)
+    root, feed_root = str(tmp_path / "state"), str(tmp_path / "feed")
+    incremental.ensure_base(spark, root, sessions_raw, effects_raw)
+    assert feed.write_changes(spark, root, feed_root).count() == 0
+    incremental.apply_pending(spark, root, files)
+    found = {row.session_id: row for row in feed.write_changes(spark, root, feed_root).collect()}
+    # s1 gets another discount, s2 is cancelled, n1 is new.
+    assert {key: (row.change, row.state_before, row.net_revenue_before) for key, row in found.items()} == {
+        "s1": ("update", "closed", Decimal("93.50")),
+        "S2": ("update", "closed", Decimal("44.01")), "n1": ("insert", None, None)}
+    after = {row.session_id: row for row in _batch_expectation(spark, files)["sessions_with_discounts"].collect()}
+    for key, row in found.items():
+        assert all(row[column] == after[key][column] for column in [*feed.COMPARED, "net_revenue"])
+    assert feed.write_changes(spark, root, feed_root).count() == 3
+
+
 def test_compacting_changes_no_result_and_frees_earlier_runs(spark, tmp_path):
     files = _files(spark)
     sessions_raw, effects_raw = landing_frames(spark)
