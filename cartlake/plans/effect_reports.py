@@ -146,8 +146,8 @@ def effect_latency_profile(effects: DataFrame, sessions: DataFrame) -> DataFrame
     Effects are kept one per effect id (latest record); only effects with a
     real effect time whose session has a real start time count. Bands: '<0'
     (before the session started), '0-5m', '5-60m', '1-24h', '>=1d'. The join
-    to sessions is key against key; a session holding many effects is split by
-    adaptive skew-join handling.
+    to sessions is key against key, so all effects of one session meet its start
+    in one task, four short columns each.
     """
     kept = latest_per_effect(effects).select(
         match_key("session_fk").alias("session_key"),
