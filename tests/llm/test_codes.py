@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 
 import numpy as np
@@ -100,8 +101,6 @@ def test_surrogates_keep_format_and_reference(spark):
     found = {row.doc_id: row for row in replace_personal_data(spark.createDataFrame(rows, ROWS), "key").collect()}
     assert [found[k].n_entities for k in (1, 2, 3, 4, None)] == [5, 5, 0, 0, 0]
     assert (found[3].text, found[4].text, found[None].text, found[1].ids) == (None, "", "No data: 12 of 345.", "a")
-    import re
-
     one = re.fullmatch(r"Mr\. ([A-Z][a-z]+ [A-Z][a-z]+) and Frau ([A-Z][a-z]+ [A-Z][a-z]+): \+1 \((\d{3})\) (\d{3})-(\d{4}), "
                        r"\+1 (\d{3}) (\d{3}) (\d{4}), (\S+)", found[1].text)
     assert one and one.groups()[2:5] == one.groups()[5:8] and "555-1234" not in found[1].text
@@ -109,6 +108,55 @@ def test_surrogates_keep_format_and_reference(spark):
     assert two and two[1] == one[9] and two[3].replace("-", "") == two[4]
 
 
+def test_surrogates_follow_persons_through_a_text(spark):
+    # All persons here are made up for the test.
+    rows = [
+        (1, "Mr. John Smith met Anna-Lena Weber. Mr. Smith left; John Smith and Weber wrote. Then Smith's Dr. Ute O'Hara came.", "a"),
+        (2, "Frau Smith knows John Miller, not john or Johnson.", "b"), (3, "Анна Петрова и Госпожа Петрова", "c"),
+    ]
+    found = {row.doc_id: row for row in replace_personal_data(spark.createDataFrame(rows, ROWS), "key").collect()}
+    name = "([A-Z][a-z]+)"
+    one = re.fullmatch(
+        rf"Mr\. {name} {name} met {name}-{name} {name}\. Mr\. {name} left; {name} {name} and {name} wrote\. Then {name}'s Dr\. {name} {name} came\.",
+        found[1].text)
+    john, smith, anna, lena, weber, *later = one.groups()
+    assert later[:5] == [smith, john, smith, weber, smith] and len({john, smith, anna, lena, weber, *later[5:]}) == 7
+    assert not {"John", "Smith", "Anna", "Lena", "Weber", "Ute", "Hara"} & set(re.findall(r"\w+", found[1].text))
+    two = re.fullmatch(rf"Frau {name} knows {name} {name}, not john or Johnson\.", found[2].text)
+    assert two.groups()[:2] == (smith, john) and two[3] not in (smith, weber, "Miller")
+    three = re.fullmatch("([А-Я][а-я]+) ([А-Я][а-я]+(?:ва|на|ая)) и Госпожа ([А-Я][а-я]+)", found[3].text)
+    assert three[2] == three[3] != "Петрова"
+    assert [found[k].n_entities for k in (1, 2, 3)] == [7, 2, 2]
+
+
+def test_surnames_without_number_get_names_of_their_own(spark):
+    rows = [(k, f"Ms. Vera K{chr(97 + k // 26 % 26)}l{chr(97 + k % 26)}{'xyz'[k // 676]}", "") for k in range(2000)]
+    texts = {row.text for row in replace_personal_data(spark.createDataFrame(rows, ROWS), "key").collect()}
+    assert len(texts) == 2000 and all(re.fullmatch("Ms\\. [A-Z][a-z]+ [A-Z][a-z]+", text) for text in texts)
+
+
+def test_only_cards_with_a_right_check_digit_are_replaced(spark):
+    # Numbers made up for the test; the second fails the check.
+    rows = [(1, "4111 1111 1111 1111, 4111111111111112, 300.1.2.3", "")]
+    row = replace_personal_data(spark.createDataFrame(rows, ROWS), "key").first()
+    card, rest = row.text.split(", ", 1)
+    digits = [int(c) for c in card.replace(" ", "")][::-1]
+    assert rest == "4111111111111112, 300.1.2.3" and row.n_entities == 1
+    assert card != "4111 1111 1111 1111" and re.fullmatch(r"4\d{3}( \d{4}){3}", card)
+    assert sum(d if k % 2 == 0 else sum(divmod(2 * d, 10)) for k, d in enumerate(digits)) % 10 == 0
+
+
+def test_surrogates_with_odd_tables(spark):
+    # The address is made up for the test; the other columns bear names that the work might use itself.
+    text = "joe@mail.example.com " + "word " * 100_000
+    rows = [(1, text, 1, 2, 3, 4), (1, text, 1, 2, 3, 4), (None, None, 5, 6, 7, 8)]
+    schema = "doc_id long, text string, row_key long, `new` long, _row long, `a.b` long"
+    found = replace_personal_data(spark.createDataFrame(rows, schema), "key").orderBy("row_key").collect()
+    assert [tuple(row)[2:] for row in found] == [(1, 2, 3, 4, 1), (1, 2, 3, 4, 1), (5, 6, 7, 8, 0)]
+    assert found[0].text == found[1].text != text and found[0].text.endswith("word " * 100_000)
+    assert replace_personal_data(spark.createDataFrame([], schema), "key").collect() == []
+
+
 def test_hexadecimal_secrets_are_replaced_in_either_case(spark):
     # A token made up for the test.
     token = "0a1b2c3d4e5f60718293a4b5c6d7e8f9"
@@ -121,7 +169,8 @@ def test_hexadecimal_secrets_are_replaced_in_either_case(spark):
 
 def test_surrogates_are_distinct_where_few_exist(spark):
     # Made-up telephone numbers of one format, each of which needs a number of its own.
-    entities = spark.range(500).select(F.format_string("+1 20 %04d 00", "id").alias("entity"))
+    entities = spark.range(500).select(
+        F.format_string("+1 20 %04d 00", "id").alias("entity"), F.lit("phone").alias("kind"), F.lit(None).cast("string").alias("gender"))
     found = assign_surrogates(entities, "key").collect()
     assert len({row.replacement for row in found}) == 500
     assert not {row.replacement for row in found} & {row.entity for row in found}
