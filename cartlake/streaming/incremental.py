@@ -31,6 +31,8 @@ EFFECTS = "effect_records"
 ALL_PARTS = (SESSIONS, EFFECTS)
 APPLIED_FILES = "applied_files"
 LOAD = "_load"
+# Deliveries that wait together are applied in at most this many loads, so a backlog costs what it holds.
+MOST_LOADS = 4
 _MERGE = {SESSIONS: state.merged_sessions, EFFECTS: state.merged_effects}
 
 
@@ -125,8 +127,12 @@ def compact(spark: SparkSession, root: str) -> None:
 
 def maintain(spark: SparkSession, root: str, sessions_raw: DataFrame, effects_raw: DataFrame,
              files: DataFrame, parts: tuple[str, ...] = ALL_PARTS) -> dict[str, DataFrame]:
-    """Bring the tables below ``root`` up to date with ``files``, one delivery after the other; returns silver."""
+    """Bring the tables below ``root`` up to date with ``files``, in delivery order; returns silver.
+
+    A few waiting deliveries are applied one after the other. Of many, neighbours share a
+    load: within it a later delivery's record outranks an earlier one's, as across loads.
+    """
     ensure_base(spark, root, sessions_raw, effects_raw, parts)
-    for (time,) in files.select("delivered_at").distinct().orderBy("delivered_at").collect():
-        apply_pending(spark, root, files.where(F.col("delivered_at").eqNullSafe(F.lit(time))))
+    for part in inbox.in_delivery_order(files, MOST_LOADS):
+        apply_pending(spark, root, part)
     return current(spark, root)

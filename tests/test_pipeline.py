@@ -185,6 +185,29 @@ def test_compacting_changes_no_result_and_frees_earlier_runs(spark, tmp_path):
     _assert_rebuilt(incremental.current(spark, root), _batch_expectation(spark, files))
 
 
+def _backlog(spark, days=11):
+    # Made-up deliveries: every day s1 is sold for a dollar more, with a larger discount of the same type.
+    rows = []
+    for day in range(1, days + 1):
+        rows.append((f"in/s-{day}.csv", "customer_sessions", dt.datetime(2025, 5, day), "\n".join([
+            ",".join(SESSION_COLUMNS), f"s1,2025-01-01 00:00:00 UTC,,,closed,{200 + day},,,2,ECOM"])))
+        rows.append((f"in/e-{day}.csv", "effects", dt.datetime(2025, 5, day, 1), "\n".join([
+            ",".join(EFFECT_COLUMNS), f"e{day},b1,,2025-01-01T00:00:00.000Z,setDiscountPerItem,,{day}"])))
+    return spark.createDataFrame(rows, INBOX_SCHEMA)
+
+
+def test_a_long_backlog_takes_few_loads_and_keeps_delivery_order(spark, tmp_path):
+    files = _backlog(spark)
+    sessions_raw, effects_raw = landing_frames(spark)
+    parts = [[row.delivered_at for row in part.collect()] for part in inbox.in_delivery_order(files, 4)]
+    assert len(parts) == 4 and sum(map(len, parts)) == 22
+    assert all(max(one) < min(other) for one, other in zip(parts, parts[1:], strict=False))
+    got = incremental.maintain(spark, str(tmp_path), sessions_raw, effects_raw, files)
+    assert len(tables.committed_runs(spark, str(tmp_path))) == 1 + incremental.MOST_LOADS
+    assert got["customer_sessions"].where("session_key = 's1'").first().total_usd == Decimal("211.00")
+    assert got["effects_summary"].where("session_key = 'b1'").first().discount_amount_usd == Decimal("11.00")
+
+
 def test_quarter_headline_after_landing_new_files(spark, tmp_path):
     sessions_raw, effects_raw = landing_frames(spark)
     # Made-up delivery: s1 is sold for 90 instead of 100, and a new session brings 10 with 1 off.
