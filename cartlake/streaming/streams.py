@@ -2,9 +2,9 @@
 
 The inbox is a folder of Parquet files with the ``extract_files`` layout
 (``file_name, file_kind, delivered_at, content``); a new delivery is a new file.
-Each stream reads it with ``maxFilesPerTrigger`` so deliveries are taken in
-arrival order, keeps its progress (and any aggregation state) in a checkpoint
-folder, and can be stopped and restarted at any point.
+Each stream takes deliveries in arrival order, a few waiting ones each in a batch
+of its own and a long backlog in a few batches. It keeps its progress (and any
+aggregation state) in a checkpoint folder, and can be stopped and restarted at any point.
 """
 
 from __future__ import annotations
@@ -23,10 +23,14 @@ from cartlake.sources import inbox
 from cartlake.streaming import incremental
 
 INBOX_SCHEMA = "file_name string, file_kind string, delivered_at timestamp_ntz, content string"
+# A batch has a fixed cost (state, commits), so the number of batches must not grow with the backlog.
+MOST_BATCHES = 4
 
 
-def inbox_stream(spark: SparkSession, inbox_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Streaming DataFrame of delivered files, oldest first."""
+def inbox_stream(spark: SparkSession, inbox_dir: str, most_batches: int = MOST_BATCHES) -> DataFrame:
+    """Streaming DataFrame of delivered files, oldest first; those in the folder now take ``most_batches`` at most."""
+    waiting = len(spark.read.schema(INBOX_SCHEMA).parquet(inbox_dir).inputFiles())
+    files_per_trigger = max(-(-waiting // most_batches), 1)
     return (
         spark.readStream.schema(INBOX_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)

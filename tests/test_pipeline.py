@@ -208,6 +208,15 @@ def test_a_long_backlog_takes_few_loads_and_keeps_delivery_order(spark, tmp_path
     assert got["effects_summary"].where("session_key = 'b1'").first().discount_amount_usd == Decimal("11.00")
 
 
+def test_a_stream_takes_a_long_backlog_in_few_batches(spark, tmp_path):
+    inbox_dir, out = str(tmp_path / "inbox"), str(tmp_path / "out")
+    for part in inbox.in_delivery_order(_backlog(spark, 5), 10):
+        part.coalesce(1).write.mode("append").parquet(inbox_dir)
+    counts = streams.effect_type_hourly_stream(spark, inbox_dir, str(tmp_path / "cp"), out).collect()
+    assert [row.effects for row in counts] == [5]
+    assert len([name for name in os.listdir(out) if name.startswith("batch=")]) == streams.MOST_BATCHES
+
+
 def test_quarter_headline_after_landing_new_files(spark, tmp_path):
     sessions_raw, effects_raw = landing_frames(spark)
     # Made-up delivery: s1 is sold for 90 instead of 100, and a new session brings 10 with 1 off.
