@@ -20,6 +20,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.operators.preselect import possible_matches
 from cartlake.plans import silver
 from cartlake.plans.bronze import parsed_once
 from cartlake.sources import inbox
@@ -46,7 +47,8 @@ def _with_silver(records: dict[str, DataFrame], load: int, held: dict[str, DataF
         if part not in held:
             return written[part]
         touched = reduce(DataFrame.unionByName, [written[name].select("session_key") for name in records]).distinct()
-        return _MERGE[part](held[part].join(touched, "session_key", "left_semi").unionByName(written[part]))
+        earlier = possible_matches(held[part], touched, "session_key").join(touched, "session_key", "left_semi")
+        return _MERGE[part](earlier.unionByName(written[part]))
 
     def sessions(written: dict[str, DataFrame]) -> DataFrame:
         return silver.type_sessions(latest(SESSIONS, written)).withColumn(LOAD, F.lit(load))

@@ -7,6 +7,7 @@ import datetime as dt
 import pandas as pd
 
 from cartlake.functions.parse import parse_timestamp
+from cartlake.operators.preselect import possible_matches
 from cartlake.plans.models import fit_and_forecast, store_daily_series
 from cartlake.schemas import SESSION_FILE_WIDTHS
 from cartlake.sources import inbox
@@ -66,3 +67,11 @@ def test_forecast_learns_no_days_after_the_last_session(spark):
     assert [(day.day, net) for day, net in zip(series.day, series.net, strict=True)] == [(1, 100), (2, 100), (3, 0), (4, 100)]
     forecast = fit_and_forecast(series, 2, "2025-04-09")
     assert list(pd.to_datetime(forecast.forecast_date).dt.day) == [10, 11]
+
+
+def test_preselection_keeps_every_match_and_little_else(spark):
+    rows = spark.range(20_000).selectExpr("nullif(concat('s', id % 10000), 's7') AS session_key", "id")
+    keys = spark.range(0, 10_000, 100).selectExpr("nullif(concat('s', id + 7), 's7') AS session_key")
+    kept = [row.session_key for row in possible_matches(rows, keys, "session_key").collect()]
+    assert all(kept.count(row.session_key) == 2 for row in keys.collect())
+    assert len(kept) < 220
