@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.operators.preselect import possible_matches
 from cartlake.sources.tables import committed_runs, publish_together, read_accumulated
 from cartlake.streaming.incremental import LOAD
 
@@ -24,6 +25,8 @@ def changed_sessions(rows: DataFrame, since: int) -> DataFrame:
     ``rows`` has the row of every session and load that wrote it. Another load
     time or spelling of the id alone is no change.
     """
+    written_since = rows.where(F.col(LOAD) > since).select("session_key")
+    rows = possible_matches(rows, written_since, "session_key")
     row = F.struct(LOAD, "session_id", *COMPARED, "net_revenue")
     sessions = rows.groupBy("session_key").agg(
         F.max(F.when(F.col(LOAD) <= since, row)).alias("before"), F.max(F.when(F.col(LOAD) > since, row)).alias("after"))

@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
+import pyarrow.parquet as pq
 
 from cartlake.functions.parse import parse_timestamp
 from cartlake.operators.preselect import possible_matches
 from cartlake.plans.models import fit_and_forecast, store_daily_series
 from cartlake.schemas import SESSION_FILE_WIDTHS
-from cartlake.sources import inbox
+from cartlake.sources import inbox, tables
 from cartlake.streaming import streams
 
 FILES = "file_name string, file_kind string, delivered_at timestamp_ntz, content string"
@@ -75,3 +76,10 @@ def test_preselection_keeps_every_match_and_little_else(spark):
     kept = [row.session_key for row in possible_matches(rows, keys, "session_key").collect()]
     assert all(kept.count(row.session_key) == 2 for row in keys.collect())
     assert len(kept) < 220
+
+
+def test_published_ids_take_little_more_than_half_their_length(spark, tmp_path):
+    ids = spark.range(20_000).selectExpr("substr(sha2(cast(id AS string), 256), 1, 36) AS session_id")
+    tables.publish_together({"ids": ids.coalesce(1)}, str(tmp_path))
+    written = [pq.ParquetFile(path).metadata.row_group(0).column(0) for path in tmp_path.glob("runs/*/ids/*.parquet")]
+    assert sum(column.total_compressed_size for column in written) < 20_000 * 36 * 0.65
