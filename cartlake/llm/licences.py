@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -55,8 +56,8 @@ TEMPLATES = {
     ),
 }
 FAMILIES = sorted(TEMPLATES)
-#: Ordinary paragraphs that training may see; as many others set the threshold.
-SAMPLE_PARAGRAPHS = 3000
+#: What all ordinary paragraphs together weigh in training, where a whole template weighs 8.
+ORDINARY_WEIGHT = 3000.0
 FEATURES = 1 << 14
 MIN_OVERLAP = 0.6
 #: Words so frequent that asking for them would leave out few paragraphs.
@@ -139,29 +140,40 @@ def _template_overlap() -> Column:
     return F.coalesce(*(F.when(F.col("family") == family, _overlap_with(family)) for family in FAMILIES))
 
 
+def _ordinary(documents: DataFrame) -> DataFrame:
+    """``text`` of every paragraph that the model may be asked about and that names no licence."""
+    words = F.split(F.lower("text"), r"[^\p{L}]+")
+    asked = paragraphs(documents).where(_may_agree(F.col("text"))).where(
+        ~F.arrays_overlap(words, F.array(F.lit("license"), F.lit("licensed"), F.lit("licence"))))
+    # Exploding one row into itself keeps the filter from computing the word pairs once per template.
+    pairs = asked.select("text", F.explode(F.array(_grams(F.col("text")))).alias("grams"))
+    return pairs.where(F.greatest(*map(_overlap_with, FAMILIES)) < MIN_OVERLAP).select("text")
+
+
 def train_licences(documents: DataFrame) -> LicenceModel:
-    """Learn from the templates, whole and in parts, and from ordinary paragraphs of ``documents``."""
+    """Learn from the templates, whole and in parts, and from all ordinary paragraphs of ``documents``.
+
+    A hash of the text deals the ordinary paragraphs into those that the regression
+    sees and those that set the threshold, so copies never stand on both sides.
+    """
     spark = documents.sparkSession
-    order = F.xxhash64("doc_id", "paragraph")
-    # A hash leaves about as many texts as paragraphs are wanted, times four, so that no task sorts more than these.
-    share = min(1.0, 8 * SAMPLE_PARAGRAPHS / max(1, documents.count()))
-    drawn_texts = documents.where(F.pmod(F.xxhash64("text", "doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    # Statements may stand among the sampled lines; lines that resemble a template aren't taken for ordinary ones.
-    words = F.split(F.lower("text"), r"[^\p{L}]+")
-    ordinary = paragraphs(drawn_texts).where(
-        (F.length("text").between(20, 5000)) & ~F.arrays_overlap(words, F.array(F.lit("license"), F.lit("licensed"), F.lit("licence"))))
-    drawn = ordinary.select(order.alias("o"), "text").orderBy("o", "text").limit(2 * SAMPLE_PARAGRAPHS)
-    unlike = drawn.withColumn("grams", _grams(F.col("text"))).where(F.greatest(*map(_overlap_with, FAMILIES)) < MIN_OVERLAP)
-    sample = sorted(unlike.select("o", "text").collect())
-    rows = [(row.text, 0.0) for row in sample[::2]]
+    rows = []
     for label, family in enumerate(FAMILIES, 1):
         for template in TEMPLATES[family]:
             parts = template.split()
-            rows += [(" ".join(parts[k:]), float(label)) for k in range(0, max(1, len(parts) // 3)) for _ in range(8)]
-    training = spark.createDataFrame(rows, "text string, label double")
-    regression = LogisticRegression(maxIter=30, regParam=0.001, family="multinomial").fit(_with_features(training))
-    held_out = spark.createDataFrame([(row.text,) for row in sample[1::2]], "text string")
-    highest = _scored(_with_features(held_out), regression).agg(F.max("probability")).first()[0]
+            rows += [(" ".join(parts[k:]), float(label), 8.0) for k in range(0, max(1, len(parts) // 3))]
+    ordinary = _ordinary(documents).persist(StorageLevel.DISK_ONLY)
+    try:
+        seen = F.xxhash64("text") % 2 == 0
+        learnt = ordinary.where(seen)
+        weight = ORDINARY_WEIGHT / max(1, learnt.count())
+        training = spark.createDataFrame(rows, "text string, label double, weight double").unionByName(
+            learnt.select("text", F.lit(0.0).alias("label"), F.lit(weight).alias("weight")))
+        regression = LogisticRegression(maxIter=30, regParam=0.001, family="multinomial", weightCol="weight").fit(
+            _with_features(training))
+        highest = _scored(_with_features(ordinary.where(~seen)), regression).agg(F.max("probability")).first()[0]
+    finally:
+        ordinary.unpersist()
     return LicenceModel(regression, max(0.5, min(0.95, highest or 0.0)))
 
 

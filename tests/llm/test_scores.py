@@ -143,3 +143,12 @@ def test_paragraphs_without_needed_words_hold_no_statement(spark, monkeypatch):
     monkeypatch.setattr(licences, "needed_words", lambda: [""])
     assert found == {tuple(row) for row in licence_statements(documents, model).collect()}
     assert 50 < len(found) < 600
+
+
+def test_no_ordinary_paragraph_is_surer_than_the_threshold(spark):
+    """Lines of any length count in training, however few documents hold them."""
+    lines = ["reserved rights", "public version", "granted use", "software terms", "source of rights", "rights of use"]
+    documents = spark.createDataFrame([(k, line) for k, line in enumerate(lines)], "doc_id long, text string")
+    model = train_licences(documents)
+    judged = licences._scored(licences._with_features(documents), model.regression).collect()
+    assert max(row.probability for row in judged) <= model.threshold
