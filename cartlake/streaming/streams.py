@@ -10,6 +10,7 @@ aggregation state) in a checkpoint folder, and can be stopped and restarted at a
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from cartlake.streaming import incremental
 INBOX_SCHEMA = "file_name string, file_kind string, delivered_at timestamp_ntz, content string"
 # A batch has a fixed cost (state, commits), so the number of batches must not grow with the backlog.
 MOST_BATCHES = 4
+# State partitions of a small or still growing cluster.
+LEAST_STATE_PARTITIONS = 8
 
 
 def inbox_stream(spark: SparkSession, inbox_dir: str, most_batches: int = MOST_BATCHES) -> DataFrame:
@@ -43,6 +46,23 @@ def _run(writer, checkpoint_dir: str) -> None:
     query.awaitTermination()
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession):
+    """Streams started inside keep their state in about one partition per core.
+
+    Each batch writes files for every state partition, changed or not, so their number
+    must not follow the size of the tables. A stream keeps the number it first started with.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    cores = max(spark.sparkContext.defaultParallelism, LEAST_STATE_PARTITIONS)
+    spark.conf.set(setting, min(int(before), cores))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def sessions_with_discounts_stream(spark: SparkSession, inbox_dir: str, state_root: str,
                                    checkpoint_dir: str, sessions_raw: DataFrame,
                                    effects_raw: DataFrame) -> DataFrame:
@@ -104,7 +124,8 @@ def effect_type_hourly_stream(spark: SparkSession, inbox_dir: str, checkpoint_di
         .groupBy(F.date_trunc("hour", "_t").cast("timestamp_ntz").alias("hour_start"), "effect_type")
         .agg(F.count(F.lit(1)).alias("effects"))
     )
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_versioned_sink(out_dir)), checkpoint_dir)
+    with _state_partitions(spark):
+        _run(counts.writeStream.outputMode("complete").foreachBatch(_versioned_sink(out_dir)), checkpoint_dir)
     return _latest_version(spark, out_dir, "hour_start timestamp_ntz, effect_type string, effects bigint")
 
 
@@ -150,7 +171,8 @@ def late_session_window_stream(spark: SparkSession, inbox_dir: str, checkpoint_d
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(out_dir)
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(append), checkpoint_dir)
+    with _state_partitions(spark):
+        _run(counts.writeStream.outputMode("update").foreachBatch(append), checkpoint_dir)
     emitted = _read_or_empty(
         spark, out_dir,
         "window_start timestamp_ntz, window_end timestamp_ntz, channel string, sessions bigint, batch bigint",

@@ -217,6 +217,21 @@ def test_a_stream_takes_a_long_backlog_in_few_batches(spark, tmp_path):
     assert len([name for name in os.listdir(out) if name.startswith("batch=")]) == streams.MOST_BATCHES
 
 
+def test_a_stream_keeps_few_state_partitions_however_wide_shuffles_are(spark, tmp_path):
+    inbox_dir, setting = str(tmp_path / "inbox"), "spark.sql.shuffle.partitions"
+    _backlog(spark, 1).coalesce(1).write.parquet(inbox_dir)
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 24)
+    try:
+        counts = streams.effect_type_hourly_stream(spark, inbox_dir, str(tmp_path / "cp"), str(tmp_path / "out")).collect()
+        assert spark.conf.get(setting) == "24"
+    finally:
+        spark.conf.set(setting, before)
+    assert [row.effects for row in counts] == [1]
+    kept = [name for name in os.listdir(tmp_path / "cp" / "state" / "0") if name.isdigit()]
+    assert len(kept) == max(spark.sparkContext.defaultParallelism, streams.LEAST_STATE_PARTITIONS)
+
+
 def test_quarter_headline_after_landing_new_files(spark, tmp_path):
     sessions_raw, effects_raw = landing_frames(spark)
     # Made-up delivery: s1 is sold for 90 instead of 100, and a new session brings 10 with 1 off.
