@@ -254,14 +254,24 @@ class PieceEncoder(RememberedWords):
 
 
 def _suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
-    """Positions sorted by the ``depth`` characters or more that follow, by doubling the compared length."""
-    rank = text.astype(np.int64)
-    length = 1
+    """Positions sorted by the ``depth`` characters or more that follow.
+
+    As many characters as fit are packed in one number; then the compared length is doubled.
+    """
+    present = np.bincount(text) > 0
+    letters = (np.cumsum(present) - 1)[text]
+    bits = int(present.sum()).bit_length()
+    length = min(63 // bits, depth)
+    padded = np.append(letters, np.zeros(length, dtype=np.int64))
+    key = letters
+    for k in range(1, length):
+        key = (key << bits) | padded[k: k + len(text)]
     while length < depth:
+        rank = np.unique(key, return_inverse=True)[1] + 1
         following = np.append(rank[length:], np.full(min(length, len(rank)), 0))
-        rank = np.unique((rank << 32) | following, return_inverse=True)[1] + 1
+        key = (rank << 32) | following
         length *= 2
-    return np.argsort(rank)
+    return np.argsort(key)
 
 
 def _bisect(text, suffixes, k, low, high, letter) -> np.ndarray:

@@ -5,10 +5,12 @@ import re
 import zlib
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from cartlake.llm import remembered
 from cartlake.llm.fixity import damaged_records, warc_records
 from cartlake.llm.piece_codec import PieceDecoder, PieceEncoder, PieceTable, decode_pieces, encode_pieces
 from cartlake.llm.simple8b import pack, unpack
@@ -174,3 +176,32 @@ def test_surrogates_are_distinct_where_few_exist(spark):
     found = assign_surrogates(entities, "key").collect()
     assert len({row.replacement for row in found}) == 500
     assert not {row.replacement for row in found} & {row.entity for row in found}
+
+
+class _Letters(remembered.RememberedWords):
+    """Encodes a word as its characters' codes, longer words first."""
+
+    asked = 0
+
+    def _encode_new(self, words):
+        if "?" in words:
+            raise ValueError("no ids for ?")
+        self.asked += len(words)
+        words = sorted(words, key=len, reverse=True)
+        return words, np.array([ord(c) for word in words for c in word], dtype=np.int64), np.array([len(word) for word in words])
+
+
+def test_words_keep_their_ids_through_clearings_and_failures(monkeypatch):
+    monkeypatch.setattr(remembered, "CACHED_WORDS", 12)
+    letters = _Letters()
+    for k in range(30):
+        texts = [["a", f"word{k}", "", "a"], [], ["long" * 20, "bc"]]
+        if k == 20:
+            with pytest.raises(ValueError):
+                letters.encode_words([["new", "?"]])
+        ids, ends = letters.encode_words(texts)
+        joined = ["".join(text) for text in texts]
+        assert "".join(map(chr, ids)) == "".join(joined)
+        assert ends.tolist() == np.cumsum([len(text) for text in joined]).tolist()
+    # Common words are asked for again only after the failure; long ones are never kept.
+    assert letters.asked == 30 + 30 + 2 * 2
