@@ -15,10 +15,19 @@ def possible_matches(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     Each key sets one bit of a map that is sent to all tasks. A few other keys share
     these bits, so an exact join or a condition has to follow.
     """
+    return _by_map(rows, keys, key, "left_semi")
+
+
+def certain_others(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows that ``possible_matches`` leaves out: none of them has its ``key`` in ``keys``."""
+    return _by_map(rows, keys, key, "left_anti")
+
+
+def _by_map(rows: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
     place = F.pmod(F.xxhash64(key), F.lit(MAP_BITS))
     word, bit = F.shiftright(place, 6), (place % 64).cast("int")
     flag: Column = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
     bits = keys.groupBy(word.alias("_word")).agg(F.bit_or(flag).alias("_bits"))
     marked = rows.withColumn("_at", word).withColumn("_bit", bit)
-    found = marked.join(F.broadcast(bits), (F.col("_at") == F.col("_word")) & (F.getbit("_bits", "_bit") == 1), "left_semi")
+    found = marked.join(F.broadcast(bits), (F.col("_at") == F.col("_word")) & (F.getbit("_bits", "_bit") == 1), how)
     return found.drop("_at", "_bit")

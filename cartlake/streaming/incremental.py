@@ -20,11 +20,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.operators.preselect import possible_matches
+from cartlake.operators.preselect import certain_others, possible_matches
 from cartlake.plans import silver
 from cartlake.plans.bronze import parsed_once
 from cartlake.sources import inbox
-from cartlake.sources.tables import committed_runs, publish_together, read_accumulated
+from cartlake.sources.tables import committed_runs, publish_together, read_accumulated, superseded_runs
 from cartlake.streaming import state
 
 SESSIONS = "session_records"
@@ -109,13 +109,22 @@ def latest_records(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def current(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The keyed silver tables as the newest load left them: each session's row of the last load that wrote it."""
+    """The keyed silver tables as the newest load left them: each session's row of the last load that wrote it.
+
+    Most sessions have a row in the base alone. These are passed on as they are, so
+    that only those with rows of later loads are compared.
+    """
+    base = len(superseded_runs(spark, root))
     out = {}
     for name, df in read_accumulated(spark, root).items():
         if name in silver.PUBLIC_COLUMNS:
             values = [column for column in df.columns if column not in ("session_key", LOAD)]
-            newest = df.groupBy("session_key").agg(F.max(F.struct(LOAD, *values)).alias("newest"))
-            out[name] = newest.select("session_key", *[f"newest.{column}" for column in values])
+            rewritten = df.where(F.col(LOAD) > base).select("session_key")
+            newest = possible_matches(df, rewritten, "session_key").groupBy("session_key").agg(
+                F.max(F.struct(LOAD, *values)).alias("newest"))
+            untouched = certain_others(df, rewritten, "session_key")
+            out[name] = untouched.select("session_key", *values).unionByName(
+                newest.select("session_key", *[f"newest.{column}" for column in values]))
     return out
 
 

@@ -8,7 +8,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 
 from cartlake.functions.parse import parse_timestamp
-from cartlake.operators.preselect import possible_matches
+from cartlake.operators.preselect import certain_others, possible_matches
 from cartlake.plans.models import fit_and_forecast, store_daily_series
 from cartlake.schemas import SESSION_FILE_WIDTHS
 from cartlake.sources import inbox, tables
@@ -78,6 +78,15 @@ def test_preselection_keeps_every_match_and_little_else(spark):
     assert len(kept) < 220
 
 
+def test_rows_are_either_possible_matches_or_certain_others(spark):
+    rows = spark.range(20_000).selectExpr("nullif(concat('s', id % 10000), 's7') AS session_key", "id")
+    for keys in (rows.where("id % 100 = 7"), rows.limit(0)):
+        others = certain_others(rows, keys, "session_key")
+        assert others.count() >= 20_000 - 220
+        both = others.unionByName(possible_matches(rows, keys, "session_key"))
+        assert sorted(row.id for row in both.collect()) == list(range(20_000))
+
+
 def test_published_ids_take_little_more_than_half_their_length(spark, tmp_path):
     ids = spark.range(20_000).selectExpr("substr(sha2(cast(id AS string), 256), 1, 36) AS session_id")
     tables.publish_together({"ids": ids.coalesce(1)}, str(tmp_path))
